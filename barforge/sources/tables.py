@@ -51,7 +51,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Scan landed raw rows with the fixed five-column schema.
 
     The path may be one file or a folder of files written at different times
@@ -59,8 +59,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     inferred from the data and a file lacking a column gives null in it.
     Column names match case-insensitively.
     """
-    reader = spark.read.option("mergeSchema", "false")
-    df = reader.schema(RAW_SCHEMA).parquet(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.schema(RAW_SCHEMA).parquet(*paths)
     return df.select(*RAW_COLUMNS)
 
 
