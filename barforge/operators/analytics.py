@@ -20,7 +20,9 @@ from barforge.functions.compare import is_finite, issue_codes
 from barforge.functions.dates import DEFAULT_HOLIDAYS, as_date, is_trading_day, trading_days_between
 from barforge.operators.curate import first_by
 
-_BY_SYMBOL = Window.partitionBy("Symbol").orderBy("Date")
+
+def _by_symbol() -> Window:
+    return Window.partitionBy("Symbol").orderBy("Date")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -29,18 +31,18 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     Null for the first bar, a null operand or a zero divisor; NaN and
     infinite results are kept.
     """
-    prev_close = F.lag("Close").over(_BY_SYMBOL)
-    prev_adj = F.lag("Adj_Close").over(_BY_SYMBOL)
+    prev_close = F.lag("Close").over(_by_symbol())
+    prev_adj = F.lag("Adj_Close").over(_by_symbol())
     return bars.select(
         "Symbol", "Date",
-        F.lag("Date").over(_BY_SYMBOL).alias("prev_date"),
+        F.lag("Date").over(_by_symbol()).alias("prev_date"),
         (safe_divide(F.col("Close"), prev_close) - 1).alias("ret"),
         (safe_divide(F.col("Adj_Close"), prev_adj) - 1).alias("adj_ret"),
     )
 
 
 def _rolling_mean(c: str, n: int) -> Column:
-    w = _BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    w = _by_symbol().rowsBetween(-(n - 1), 0)
     usable = F.count(F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c)), 1)).over(w)
     return F.when(usable == n, F.avg(c).over(w))
 
@@ -60,7 +62,7 @@ def rolling_volatility(returns: DataFrame, n: int = 20) -> DataFrame:
 
     Null when fewer than n finite returns are in the window.
     """
-    w = _BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    w = _by_symbol().rowsBetween(-(n - 1), 0)
     finite = F.count(F.when(is_finite(F.col("adj_ret")), 1)).over(w)
     return returns.select(
         "Symbol", "Date",
@@ -162,7 +164,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     kept = bars.where(
         F.col("Symbol").isNotNull() & is_finite(F.col("Adj_Close")) & (F.col("Adj_Close") > 0)
     )
-    run = _BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0)
+    run = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     peak = F.max(F.struct(F.col("Adj_Close").alias("v"), (-F.unix_date("Date")).alias("d"))).over(run)
     with_peak = kept.select("Symbol", "Date", "Adj_Close", peak.alias("peak"))
     dd = with_peak.select(
@@ -202,8 +204,8 @@ def adjustment_events(bars: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     ).select("Symbol", "Date", (F.col("Adj_Close") / F.col("Close")).alias("ratio"))
     prev = kept.select(
         "Symbol", "Date",
-        F.lag("Date").over(_BY_SYMBOL).alias("prev_date"),
-        ieee_divide(F.lag("ratio").over(_BY_SYMBOL), F.col("ratio")).alias("factor"),
+        F.lag("Date").over(_by_symbol()).alias("prev_date"),
+        ieee_divide(F.lag("ratio").over(_by_symbol()), F.col("ratio")).alias("factor"),
     )
     return prev.where(F.col("prev_date").isNotNull() & (F.abs(F.col("factor") - 1) > tolerance)).select(
         "Symbol", F.col("Date").alias("ex_date"), "prev_date", "factor"
@@ -266,9 +268,9 @@ def trading_day_gaps(bars: DataFrame, holidays=DEFAULT_HOLIDAYS) -> DataFrame:
     """
     seq = bars.select(
         "Symbol", "Date",
-        F.lag("Date").over(_BY_SYMBOL).alias("prev"),
+        F.lag("Date").over(_by_symbol()).alias("prev"),
         F.sum(F.when(is_trading_day(F.col("Date"), holidays), 1).otherwise(0))
-        .over(_BY_SYMBOL.rowsBetween(Window.unboundedPreceding, -1)).alias("run"),
+        .over(_by_symbol().rowsBetween(Window.unboundedPreceding, -1)).alias("run"),
     ).where(F.col("prev").isNotNull())
     gap = seq.select(
         "Symbol", F.coalesce("run", F.lit(0)).alias("run"),

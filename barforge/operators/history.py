@@ -19,7 +19,9 @@ from barforge.operators.curate import first_by, latest_first
 from barforge.operators.extract import latest_fetch_first
 from barforge.schemas import CURATED_KEY, VALUE_COLUMNS
 
-_VALUES = F.struct(*VALUE_COLUMNS)
+
+def _values() -> Column:
+    return F.struct(*VALUE_COLUMNS)
 
 
 def _changed(c: str) -> Column:
@@ -32,7 +34,7 @@ def _changed(c: str) -> Column:
 def restatements(clean: DataFrame) -> DataFrame:
     """(Symbol, Date) keys whose values differ between loads, with what changed."""
     agg = clean.groupBy(*CURATED_KEY).agg(
-        F.count_distinct(_VALUES).alias("versions"),
+        F.count_distinct(_values()).alias("versions"),
         F.count_distinct("Load_Timestamp").alias("loads"),
         F.filter(
             F.array(*[F.when(_changed(c), F.lit(c)) for c in VALUE_COLUMNS]),
@@ -58,8 +60,8 @@ def version_history(clean: DataFrame) -> DataFrame:
         "_new_load", ~same(F.lag("Load_Timestamp").over(w), F.col("Load_Timestamp"))
     ).where("_new_load")
     w2 = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp")
-    prev = F.lag(_VALUES).over(w2)
-    starts = first_of_load.withColumn("_start", prev.isNull() | ~same(prev, _VALUES)).where("_start")
+    prev = F.lag(_values()).over(w2)
+    starts = first_of_load.withColumn("_start", prev.isNull() | ~same(prev, _values())).where("_start")
     w3 = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp")
     return starts.select(
         *CURATED_KEY,

@@ -39,13 +39,17 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with the rows of `df`; return it read back."""
+    """Replace the table at `path` with the rows of `df`.
+
+    Returns the staged copy of the rows, which stays valid when the target
+    is replaced again later.
+    """
     staged = materialize(df, "replace")
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return staged
 
 
 def copy_table(spark: SparkSession, source: str, target: str) -> None:
