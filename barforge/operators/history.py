@@ -151,3 +151,41 @@ def repair_duplicates(target: DataFrame) -> DataFrame:
 
 def provider_latest(provider: DataFrame) -> DataFrame:
     return first_by(provider, ["ticker", "Date"], latest_fetch_first())
+
+
+def split_events(
+    clean: DataFrame, min_move: float = 0.1, volume_tolerance: float = 0.05
+) -> DataFrame:
+    """Stock splits seen as restatements: a later load rescales earlier bars.
+
+    For each bar delivered by two consecutive loads, the price ratio is the
+    earlier Close over the later one and the volume ratio the later Volume
+    over the earlier one. A split by r divides past prices by r and
+    multiplies past volume by r, so both ratios agree and differ from 1.
+    Such bars are grouped per symbol and restating load; the event's ratio
+    is their median price ratio.
+    """
+    timed = clean.where(F.col("Load_Timestamp").isNotNull())
+    w = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp", *[F.col(c).desc_nulls_last() for c in VALUE_COLUMNS])
+    steps = timed.select(
+        "Symbol", "Date", "Load_Timestamp",
+        F.lag("Load_Timestamp").over(w).alias("prev_load"),
+        (F.lag("Close").over(w) / F.col("Close")).alias("price_ratio"),
+        (F.col("Volume") / F.lag("Volume").over(w)).alias("volume_ratio"),
+        F.lag("Volume").over(w).alias("prev_volume"),
+    )
+    candidates = steps.where(
+        F.col("prev_load").isNotNull()
+        & (F.col("prev_load") != F.col("Load_Timestamp"))
+        & (F.col("prev_volume") > 0)
+        & (F.col("price_ratio") > 0)
+        & (F.abs(F.log(F.col("price_ratio"))) >= F.log(F.lit(1 + min_move)))
+        & (F.abs(F.col("volume_ratio") / F.col("price_ratio") - 1) <= volume_tolerance)
+    )
+    return candidates.groupBy("Symbol", F.col("Load_Timestamp").alias("detected_load")).agg(
+        F.max("prev_load").alias("previous_load"),
+        F.round(F.percentile_approx("price_ratio", 0.5, 10_000), 4).alias("split_ratio"),
+        F.count(F.lit(1)).alias("restated_bars"),
+        F.min("Date").alias("first_restated"),
+        F.max("Date").alias("last_restated"),
+    )

@@ -249,3 +249,19 @@ FROM miss GROUP BY "Symbol", grp"""
 LATEST_BAR_PER_SYMBOL_SQL = f"""WITH {CURATED_BARS_SQL}
 SELECT "Symbol", "Date", "Open", "High", "Low", "Close", "Adj_Close", "Volume", "Load_Timestamp"
 FROM curated QUALIFY row_number() OVER (PARTITION BY "Symbol" ORDER BY "Date" DESC) = 1"""
+
+
+def return_correlations(spark: SparkSession, root: str, min_days: int = 60) -> DataFrame:
+    """Pairwise correlations of daily adjusted returns over common dates."""
+    from barforge.operators.correlation import return_correlations as correlate
+
+    return correlate(A.daily_returns(curated(spark, root)), min_days)
+
+
+RETURN_CORRELATIONS_SQL = f"""WITH {CURATED_BARS_SQL},
+{_RET},
+r AS (SELECT "Symbol", "Date", adj_ret FROM returns WHERE "Symbol" IS NOT NULL AND isfinite(adj_ret))
+SELECT a."Symbol" AS symbol_a, b."Symbol" AS symbol_b, count(*) AS n_days,
+  CASE WHEN var_samp(a.adj_ret) > 0 AND var_samp(b.adj_ret) > 0 THEN corr(a.adj_ret, b.adj_ret) END AS corr
+FROM r a JOIN r b ON a."Date" = b."Date" AND a."Symbol" < b."Symbol"
+GROUP BY 1, 2 HAVING count(*) >= 60"""

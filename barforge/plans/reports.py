@@ -216,3 +216,8 @@ j AS (SELECT coalesce(a."Symbol", b."Symbol") AS "Symbol", coalesce(a."Date", b.
              ELSE []::VARCHAR[] END AS diff_columns
       FROM curated a FULL OUTER JOIN held b ON """ + _KEYS_EQ + """)
 SELECT * FROM j WHERE status IS NOT NULL"""
+
+
+def split_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stock splits detected from restated prices and volumes across loads."""
+    return H.split_events(clean_bars(raw_loads(spark, root)))

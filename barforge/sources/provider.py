@@ -46,9 +46,10 @@ def _caller(fetch: Fetch, period: str, interval: str):
                     bars = fetch(symbol, period, interval)
                 except Exception as exc:
                     # A failing symbol becomes an error row; the task goes on.
-                    yield pd.DataFrame({"ticker": [symbol], "error": [str(exc)]}).reindex(
-                        columns=FETCHED_SCHEMA.fieldNames()
-                    )
+                    row = {c: pd.Series([None], dtype=object) for c in FETCHED_SCHEMA.fieldNames()}
+                    row["ticker"] = pd.Series([symbol])
+                    row["error"] = pd.Series([str(exc)])
+                    yield pd.DataFrame(row)
                     continue
                 if bars is None or len(bars) == 0:
                     continue

@@ -26,6 +26,7 @@ CASES = [
     (analytics, "symbol_coverage"),
     (analytics, "trading_day_gaps"),
     (analytics, "latest_bar_per_symbol"),
+    (analytics, "return_correlations"),
     (extraction, "normalize_symbol_universe"),
     (extraction, "select_symbols"),
     (extraction, "lookback_window"),
@@ -48,3 +49,14 @@ def test_matches_duckdb(spark, module, name, scale):
     folder = scale_dir(scale)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same_rows(getattr(module, name)(spark, folder), folder, sql, digits=6)
+
+
+def test_correlations_do_not_depend_on_blocks(spark):
+    from barforge.operators import analytics as A
+    from barforge.operators.correlation import return_correlations
+
+    folder = scale_dir("sf0.1")
+    returns = A.daily_returns(analytics.curated(spark, folder))
+    assert_same_rows(
+        return_correlations(returns, 60, blocks=5), folder, analytics.RETURN_CORRELATIONS_SQL, digits=6
+    )
