@@ -32,10 +32,24 @@ def _changed(c: str) -> Column:
 
 
 def restatements(clean: DataFrame) -> DataFrame:
-    """(Symbol, Date) keys whose values differ between loads, with what changed."""
-    agg = clean.groupBy(*CURATED_KEY).agg(
-        F.count_distinct(_values()).alias("versions"),
-        F.count_distinct("Load_Timestamp").alias("loads"),
+    """(Symbol, Date) keys whose values differ between loads, with what changed.
+
+    Distinct versions and loads are counted as value changes along two sort
+    orders of the same (Symbol, Date) partitioning, so the whole report needs
+    one shuffle and no row is duplicated for distinct counting.
+    """
+    by_values = Window.partitionBy(*CURATED_KEY).orderBy(*VALUE_COLUMNS)
+    by_load = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp")
+    prev_values = F.lag(_values()).over(by_values)
+    prev_load = F.lag("Load_Timestamp").over(by_load)
+    marked = clean.select(
+        *CURATED_KEY, *VALUE_COLUMNS, "Load_Timestamp",
+        (prev_values.isNull() | ~same(prev_values, _values())).cast("int").alias("_new_version"),
+        (F.col("Load_Timestamp").isNotNull() & ~same(prev_load, F.col("Load_Timestamp"))).cast("int").alias("_new_load"),
+    )
+    agg = marked.groupBy(*CURATED_KEY).agg(
+        F.sum("_new_version").cast("long").alias("versions"),
+        F.sum("_new_load").cast("long").alias("loads"),
         F.filter(
             F.array(*[F.when(_changed(c), F.lit(c)) for c in VALUE_COLUMNS]),
             lambda x: x.isNotNull(),
