@@ -22,7 +22,7 @@ PAIR_SCHEMA = "symbol_a string, symbol_b string, n_days bigint, corr double"
 
 
 def _pair_stats(min_days: int):
-    def compute(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def compute(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(key[0]), int(key[1])
         wide = pdf.pivot(index="Date", columns="Symbol", values="x")
         blocks = pdf.drop_duplicates("Symbol").set_index("Symbol")["block"]
