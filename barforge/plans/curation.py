@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import curate
 from barforge.plans.defaults import RUN_INSERTED_AT
+from barforge.sources import store
 from barforge.sources.tables import read_raw_table, spread_rows
 
 
@@ -29,14 +30,21 @@ def explode_raw_bars(spark: SparkSession, root: str) -> DataFrame:
     return curate.explode_payloads(raw_loads(spark, root)).select(*curate.EXPLODED_COLUMNS)
 
 
-def quarantine_rejected_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Exploded bars that curation drops, each with the first reason that applies."""
+def quarantine_rejected_bars(
+    spark: SparkSession, root: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Exploded bars that curation drops, each with the first reason that applies.
+
+    The rows are written to the quarantine table at `quarantine_path` (a new
+    folder under the checkpoint root when omitted) and returned from it.
+    """
     bars = curate.explode_payloads(raw_loads(spark, root))
-    return (
+    rejected = (
         bars.withColumn("reason", curate.rejection_reason())
         .where(F.col("reason").isNotNull())
         .select(*curate.EXPLODED_COLUMNS, "reason")
     )
+    return store.write_new(rejected, quarantine_path, "quarantine-bars")
 
 
 def point_in_time_bars(

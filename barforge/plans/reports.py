@@ -14,6 +14,7 @@ from barforge.operators.curate import clean_bars, curate_prices, keep_latest
 from barforge.operators.extract import active_symbols, require_rows
 from barforge.plans.curation import CURATED_BARS_SQL, EXPLODED_BARS_SQL, raw_loads
 from barforge.plans.defaults import RUN_INSERTED_AT
+from barforge.sources import store
 from barforge.sources.scratch import new_folder
 from barforge.sources.tables import read_table
 
@@ -31,10 +32,18 @@ def raw_json_validity(spark: SparkSession, root: str) -> DataFrame:
     return U.raw_json_validity(raw_loads(spark, root))
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows flagged when their data cannot be stored as JSON; an empty batch raises."""
+def split_rejects(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Raw rows flagged when their data cannot be stored as JSON; an empty batch raises.
+
+    The flagged batch is materialised once; its rejected rows are also kept
+    as a separate table at `rejects_path` (a new scratch folder when
+    omitted), and their count is logged.
+    """
     raw = require_rows(raw_loads(spark, root), "raw rows in the batch")
-    return U.split_rejects(raw)
+    flagged = store.materialize(U.split_rejects(raw), "split")
+    rejected = store.write_new(flagged.where("rejected"), rejects_path, "rejected-raw")
+    log.info("raw rows rejected: %d", rejected.count())
+    return flagged
 
 
 def payload_status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +75,14 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def validate_raw_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that break the load contract, with their issue codes."""
-    return U.validate_raw(read_table(spark, root, "raw_loads"))
+def validate_raw_loads(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Raw rows that break the load contract, with their issue codes.
+
+    The failing rows are written to the quarantine table at
+    `quarantine_path` (a new scratch folder when omitted) and returned from it.
+    """
+    failing = U.validate_raw(read_table(spark, root, "raw_loads"))
+    return store.write_new(failing, quarantine_path, "quarantine-raw")
 
 
 def provider_bar_validation(spark: SparkSession, root: str) -> DataFrame:

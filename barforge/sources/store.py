@@ -31,6 +31,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_new(df: DataFrame, path: str | None, label: str) -> DataFrame:
+    """Write `df` as a new table at `path` (a new scratch folder when None); return it read back."""
+    spark = df.sparkSession
+    path = path or new_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
