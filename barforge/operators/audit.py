@@ -66,6 +66,15 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_variant(raw: DataFrame, name: str = "payload") -> DataFrame:
+    """Add the payload as a schemaless `variant` column (null when not one JSON value).
+
+    Fields are then read with `try_variant_get`, e.g. `$[0].Close`; the
+    column can be stored in Parquet as it is.
+    """
+    return raw.withColumn(name, json_value(F.col("data")))
+
+
 def raw_json_validity(raw: DataFrame) -> DataFrame:
     """Kind of each landed payload as a schemaless JSON value."""
     c = classify_payloads(raw)

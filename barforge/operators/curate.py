@@ -138,6 +138,29 @@ def keep_latest(bars: DataFrame, keys: Sequence[str] = CURATED_KEY) -> DataFrame
     return first_by(bars, keys, latest_first())
 
 
+def dedup_bars(
+    bars: DataFrame, keys: Sequence[str] = CURATED_KEY, order_by: Sequence[Column] | None = None
+) -> DataFrame:
+    """One row per key: the first under `order_by`, or any one row when it is None.
+
+    Without an order this is `dropDuplicates`, whose survivor Spark does not
+    define; with the default order of `keep_latest` the survivor is fixed.
+    """
+    if order_by is None:
+        return bars.dropDuplicates(list(keys))
+    return first_by(bars, keys, order_by)
+
+
+def stamp_load(
+    df: DataFrame, period: str, interval: str = DAILY_INTERVAL, at: datetime | Column | None = None
+) -> DataFrame:
+    """Add the load lineage of landed rows: request period, interval and load time."""
+    when = F.current_timestamp() if at is None else (at if isinstance(at, Column) else F.lit(at).cast("timestamp"))
+    return df.withColumns(
+        {"request_period": F.lit(period), "request_interval": F.lit(interval), "load_timestamp": when}
+    )
+
+
 def stamp_insert(df: DataFrame, inserted_at: datetime | Column | None = None) -> DataFrame:
     """Add `Inserted_At`: the given run time, or the current time when omitted."""
     if inserted_at is None:

@@ -131,3 +131,20 @@ DEDUP_PROVIDER_BARS_SQL = """SELECT * FROM provider_bars
 QUALIFY row_number() OVER (PARTITION BY ticker, "Date" ORDER BY fetched_at DESC,
   "Open" DESC NULLS LAST, "High" DESC NULLS LAST, "Low" DESC NULLS LAST, "Close" DESC NULLS LAST,
   "Adj_Close" DESC NULLS LAST, "Volume" DESC NULLS LAST, fetch_id DESC) = 1"""
+
+FLATTEN_WIDE_FRAME_SQL = """WITH u AS (
+  UNPIVOT wide_frames ON COLUMNS(* EXCLUDE ("Date")) INTO NAME name VALUE v
+),
+p AS (
+  SELECT "Date", regexp_extract(name, '^(Adj_Close|Close|High|Low|Open|Volume)_(.+)$', 1) AS field,
+         regexp_extract(name, '^(Adj_Close|Close|High|Low|Open|Volume)_(.+)$', 2) AS ticker, v
+  FROM u
+)
+SELECT ticker, "Date",
+  CAST(max(v) FILTER (WHERE field = 'Open') AS DOUBLE) AS "Open",
+  CAST(max(v) FILTER (WHERE field = 'High') AS DOUBLE) AS "High",
+  CAST(max(v) FILTER (WHERE field = 'Low') AS DOUBLE) AS "Low",
+  CAST(max(v) FILTER (WHERE field = 'Close') AS DOUBLE) AS "Close",
+  CAST(max(v) FILTER (WHERE field = 'Adj_Close') AS DOUBLE) AS "Adj_Close",
+  CAST(max(v) FILTER (WHERE field = 'Volume') AS BIGINT) AS "Volume"
+FROM p GROUP BY ticker, "Date" """

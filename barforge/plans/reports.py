@@ -235,3 +235,131 @@ SELECT * FROM j WHERE status IS NOT NULL"""
 def split_events(spark: SparkSession, root: str) -> DataFrame:
     """Stock splits detected from restated prices and volumes across loads."""
     return H.split_events(clean_bars(raw_loads(spark, root)))
+
+
+# DuckDB's isnan() can report false for NaN read straight from a Parquet
+# column, so the provider statements below test NaN through its text form.
+
+# Per raw row: validity, kind and envelope facts as DuckDB sees the text.
+RAW_FACTS_SQL = r"""raw_facts AS (
+  SELECT data, ticker, request_period, request_interval, load_timestamp,
+    CASE WHEN json_valid(data) THEN data::JSON END AS j
+  FROM raw_loads
+),
+raw_kinds AS (
+  SELECT *,
+    CASE json_type(j) WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'DOUBLE' THEN 'number'
+      WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' END AS kind,
+    coalesce(json_type(j) = 'OBJECT' AND json_exists(j, '$.error'), false) AS is_env,
+    CASE WHEN json_type(j) = 'OBJECT' AND json_exists(j, '$.error') THEN json_extract_string(j, '$.error') END AS err,
+    CASE WHEN json_type(j) = 'ARRAY'
+              AND list_bool_and(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+         THEN json_array_length(j) WHEN json_type(j) = 'OBJECT' THEN 1 ELSE 0 END AS n_bars
+  FROM raw_facts
+)"""
+
+RAW_JSON_VALIDITY_SQL = f"""WITH {RAW_FACTS_SQL}
+SELECT ticker, load_timestamp, kind,
+  CASE WHEN kind = 'array' THEN CAST(json_array_length(j) AS INTEGER) END AS n_elements, err AS error
+FROM raw_kinds"""
+
+SPLIT_REJECTS_SQL = r"""SELECT data, ticker, request_period, request_interval, load_timestamp,
+  data IS NULL OR regexp_full_match(data, '\s*') OR NOT json_valid(data) AS rejected,
+  CASE WHEN data IS NULL THEN 'null' WHEN regexp_full_match(data, '\s*') THEN 'empty'
+       WHEN NOT json_valid(data) THEN 'invalid_json' END AS reason
+FROM raw_loads"""
+
+_LAST_ERROR = """(SELECT err FROM raw_kinds e WHERE e.is_env AND e.ticker IS NOT DISTINCT FROM {t}
+   ORDER BY e.load_timestamp DESC NULLS LAST, e.err ASC NULLS FIRST LIMIT 1)"""
+
+PAYLOAD_STATUS_REPORT_SQL = f"""WITH {RAW_FACTS_SQL},
+flags AS (SELECT *,
+  coalesce((kind = 'array' AND list_bool_or(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')))
+           OR (kind = 'object' AND NOT is_env), false) AS ok,
+  coalesce((kind = 'array' AND json_array_length(j) = 0) OR kind = 'null', false) AS empty
+  FROM raw_kinds)
+SELECT ticker, count(*) AS loads, count(*) FILTER (WHERE ok) AS ok_loads,
+  count(*) FILTER (WHERE is_env) AS error_loads, count(*) FILTER (WHERE empty) AS empty_loads,
+  count(*) FILTER (WHERE NOT (ok OR is_env OR empty)) AS broken_loads,
+  {_LAST_ERROR.format(t="f.ticker")} AS last_error
+FROM flags f GROUP BY ticker"""
+
+LOADS_PER_DAY_SQL = f"""WITH {RAW_FACTS_SQL}
+SELECT CAST(load_timestamp AS DATE) AS load_date, count(*) AS loads, count(DISTINCT ticker) AS tickers,
+  CAST(sum(n_bars) AS BIGINT) AS bars, count(*) FILTER (WHERE is_env) AS envelopes,
+  count(*) FILTER (WHERE n_bars = 0) AS unusable
+FROM raw_kinds GROUP BY 1"""
+
+LOAD_AUDIT_SQL = "WITH " + CURATED_BARS_SQL + ",\n" + RAW_FACTS_SQL + """,
+parts AS (
+  SELECT ticker, 1 AS raw_row, 0 AS parsed, 0 AS clean, 0 AS curated, CAST(is_env AS INTEGER) AS env,
+         NULL::DATE AS d FROM raw_kinds
+  UNION ALL SELECT ticker, 0, 1, 0, 0, 0, NULL FROM exploded
+  UNION ALL SELECT "Symbol", 0, 0, 1, 0, 0, NULL FROM clean_bars
+  UNION ALL SELECT "Symbol", 0, 0, 0, 1, 0, "Date" FROM curated
+)
+SELECT ticker, sum(raw_row)::BIGINT AS raw_rows, sum(parsed)::BIGINT AS parsed_bars,
+  sum(clean)::BIGINT AS clean_bars, sum(curated)::BIGINT AS curated_rows, sum(env)::BIGINT AS envelopes,
+  min(d) AS first_date, max(d) AS last_date
+FROM parts GROUP BY ticker"""
+
+VALIDATE_RAW_LOADS_SQL = r"""SELECT data, ticker, request_period, request_interval, load_timestamp, issues FROM (
+  SELECT *, list_sort(list_filter([
+    CASE WHEN ticker IS NULL THEN 'null_ticker' END,
+    CASE WHEN ticker <> upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) THEN 'unclean_ticker' END,
+    CASE WHEN request_interval IS DISTINCT FROM '1d' THEN 'bad_interval' END,
+    CASE WHEN coalesce(request_period NOT IN ('10y', '1y', '1mo', '5d', '1d'), true) THEN 'bad_period' END,
+    CASE WHEN load_timestamp IS NULL THEN 'null_load_timestamp' END,
+    CASE WHEN count(*) OVER (PARTITION BY data, ticker, request_period, request_interval, load_timestamp) > 1
+         THEN 'repeated_row' END], lambda x: x IS NOT NULL)) AS issues
+  FROM raw_loads
+) WHERE len(issues) > 0"""
+
+PROVIDER_BAR_VALIDATION_SQL = r"""SELECT fetch_id, ticker, "Date", issues FROM (
+  SELECT *, list_sort(list_filter([
+    CASE WHEN CAST("Open" AS VARCHAR) = 'nan' OR CAST("High" AS VARCHAR) = 'nan' OR CAST("Low" AS VARCHAR) = 'nan' OR CAST("Close" AS VARCHAR) = 'nan' THEN 'nan_price' END,
+    CASE WHEN CAST("Adj_Close" AS VARCHAR) = 'nan' THEN 'nan_adj' END,
+    CASE WHEN "Volume" IS NULL THEN 'null_volume' END,
+    CASE WHEN dayofweek("Date") IN (0, 6) THEN 'weekend' END,
+    CASE WHEN count(*) OVER (PARTITION BY fetch_id, "Date") > 1 THEN 'repeated_in_fetch' END,
+    CASE WHEN ticker <> upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) THEN 'unclean_ticker' END,
+    CASE WHEN "High" < "Low" AND NOT CAST("High" AS VARCHAR) = 'nan' AND NOT CAST("Low" AS VARCHAR) = 'nan' THEN 'high_below_low' END],
+    lambda x: x IS NOT NULL)) AS issues
+  FROM provider_bars
+) WHERE len(issues) > 0"""
+
+UNIVERSE_WITHOUT_DATA_SQL = "WITH " + CURATED_BARS_SQL + ",\n" + RAW_FACTS_SQL + """,
+symbols AS (SELECT DISTINCT symbol FROM symbol_universe WHERE is_active)
+SELECT s.symbol, (SELECT count(*) FROM raw_loads r WHERE r.ticker = s.symbol) AS loads,
+  """ + _LAST_ERROR.format(t="s.symbol") + """ AS last_error
+FROM symbols s WHERE s.symbol NOT IN (SELECT "Symbol" FROM curated WHERE "Symbol" IS NOT NULL)"""
+
+BAR_VERSION_HISTORY_SQL = "WITH " + EXPLODED_BARS_SQL + """,
+t AS (SELECT * FROM clean_bars WHERE "Load_Timestamp" IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY "Symbol", "Date", "Load_Timestamp" ORDER BY "Open" DESC NULLS LAST,
+        "High" DESC NULLS LAST, "Low" DESC NULLS LAST, "Close" DESC NULLS LAST, "Adj_Close" DESC NULLS LAST,
+        "Volume" DESC NULLS LAST) = 1),
+c AS (SELECT *, lag(ROW("Open", "High", "Low", "Close", "Adj_Close", "Volume"))
+        OVER (PARTITION BY "Symbol", "Date" ORDER BY "Load_Timestamp") AS prev FROM t),
+s AS (SELECT * FROM c WHERE prev IS NULL
+        OR prev IS DISTINCT FROM ROW("Open", "High", "Low", "Close", "Adj_Close", "Volume"))
+SELECT "Symbol", "Date", CAST(row_number() OVER w AS INTEGER) AS version, "Load_Timestamp" AS valid_from,
+  lead("Load_Timestamp") OVER w AS valid_to, lead("Load_Timestamp") OVER w IS NULL AS is_current,
+  "Open", "High", "Low", "Close", "Adj_Close", "Volume"
+FROM s WINDOW w AS (PARTITION BY "Symbol", "Date" ORDER BY "Load_Timestamp")"""
+
+PROVIDER_VS_RAW_DIFF_SQL = "WITH " + CURATED_BARS_SQL + """,
+p AS (SELECT ticker AS "Symbol", * EXCLUDE (ticker) FROM provider_bars
+      QUALIFY row_number() OVER (PARTITION BY ticker, "Date" ORDER BY fetched_at DESC,
+        "Open" DESC NULLS LAST, "High" DESC NULLS LAST, "Low" DESC NULLS LAST, "Close" DESC NULLS LAST,
+        "Adj_Close" DESC NULLS LAST, "Volume" DESC NULLS LAST, fetch_id DESC) = 1),
+a AS (SELECT * FROM p WHERE NOT CAST("Open" AS VARCHAR) = 'nan' AND NOT CAST("High" AS VARCHAR) = 'nan' AND NOT CAST("Low" AS VARCHAR) = 'nan'
+      AND NOT CAST("Close" AS VARCHAR) = 'nan' AND "Volume" IS NOT NULL),
+j AS (SELECT coalesce(a."Symbol", b."Symbol") AS "Symbol", coalesce(a."Date", b."Date") AS "Date",
+        CASE WHEN b."Date" IS NULL THEN 'only_provider' WHEN a."Date" IS NULL THEN 'only_raw'
+             WHEN len(""" + _DIFF("a", "b") + """) > 0 THEN 'differs' END AS status,
+        CASE WHEN a."Date" IS NOT NULL AND b."Date" IS NOT NULL THEN """ + _DIFF("a", "b") + """
+             ELSE []::VARCHAR[] END AS diff_columns
+      FROM a FULL OUTER JOIN curated b ON a."Symbol" = b."Symbol" AND a."Date" = b."Date")
+SELECT * FROM j WHERE status IS NOT NULL"""

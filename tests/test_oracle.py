@@ -40,6 +40,17 @@ CASES = [
     (reports, "bar_restatements"),
     (reports, "first_vs_latest_values"),
     (reports, "reconcile_raw_target"),
+    (reports, "raw_json_validity"),
+    (reports, "split_rejects"),
+    (reports, "payload_status_report"),
+    (reports, "loads_per_day"),
+    (reports, "load_audit"),
+    (reports, "validate_raw_loads"),
+    (reports, "provider_bar_validation"),
+    (reports, "universe_without_data"),
+    (reports, "bar_version_history"),
+    (reports, "provider_vs_raw_diff"),
+    (extraction, "flatten_wide_frame"),
 ]
 
 

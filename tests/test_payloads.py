@@ -198,3 +198,19 @@ def test_date_text_and_json_number_types(spark):
     r = df.select("date_text", "Date", "Volume").first()
     assert r["date_text"] == "2024-01-05" and r["Date"].isoformat() == "2024-01-05" and r["Volume"] is None
     assert df.where(F.col("Open").isNotNull()).count() == 1
+
+
+def test_variant_view_and_lineage_helpers(spark, tmp_path):
+    df = audit.with_variant(raw(spark, [(f"[{GOOD}]", "AAA", "1d", T1), ("oops", "BBB", "1d", T1)]))
+    got = {r["ticker"]: r["c"] for r in df.select("ticker", F.try_variant_get("payload", "$[0].Close", "double").alias("c")).collect()}
+    assert got == {"AAA": 11.0, "BBB": None}
+    df.write.parquet(str(tmp_path / "v"))
+    assert spark.read.parquet(str(tmp_path / "v")).schema["payload"].dataType.typeName() == "variant"
+    stamped = curate.stamp_load(spark.createDataFrame([("x",)], "data string"), "10y", at=T1).first()
+    assert (stamped["request_period"], stamped["request_interval"]) == ("10y", "1d")
+
+
+def test_unordered_dedup_keeps_one_row_per_key(spark):
+    rows = [(f"[{bar(open_=10.0)}, {bar(open_=11.0)}]", "AAA", "1d", T1)]
+    bars = curate.clean_bars(raw(spark, rows))
+    assert curate.dedup_bars(bars, order_by=None).count() == 1
