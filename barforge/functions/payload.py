@@ -107,10 +107,13 @@ def bar_struct(date: Column, prefix: str = "") -> Column:
 def encode_bars(bars: Column) -> Column:
     """JSON text of an array of bar structs, keeping null fields as JSON null.
 
-    NaN is written as the quoted token `"NaN"`, which `parse_bars` reads back
-    as NaN.
+    NaN and infinities are written as the bare tokens `NaN`, `Infinity` and
+    `-Infinity`, as the provider's serialiser writes them; Spark's writer
+    quotes them, and a bar has no text field that could hold those words,
+    so the quotes are removed.
     """
-    return F.to_json(bars, {"ignoreNullFields": "false"})
+    text = F.to_json(bars, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'"(NaN|-?Infinity)"', "$1")
 
 
 def sorted_bars(bars: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import analytics as A
+from barforge.operators.correlation import return_correlations as correlate
 from barforge.operators.curate import curate_prices as curate
 from barforge.operators.extract import active_symbols
 from barforge.plans.curation import CURATED_BARS_SQL, raw_loads
@@ -251,11 +253,17 @@ SELECT "Symbol", "Date", "Open", "High", "Low", "Close", "Adj_Close", "Volume",
 FROM curated QUALIFY row_number() OVER (PARTITION BY "Symbol" ORDER BY "Date" DESC) = 1"""
 
 
-def return_correlations(spark: SparkSession, root: str, min_days: int = 60) -> DataFrame:
-    """Pairwise correlations of daily adjusted returns over common dates."""
-    from barforge.operators.correlation import return_correlations as correlate
-
-    return correlate(A.daily_returns(curated(spark, root)), min_days)
+def return_correlations(
+    spark: SparkSession, root: str, min_days: int = 60, block_size: int = 256
+) -> DataFrame:
+    """Pairwise correlations of daily adjusted returns over common dates.
+
+    The block count only shapes the work, not the result; it is sized from
+    the symbol list, a small table, so the raw payloads are parsed once.
+    """
+    n_symbols = read_table(spark, root, "symbol_universe").select("symbol").distinct().count()
+    blocks = max(1, math.ceil(n_symbols / block_size))
+    return correlate(A.daily_returns(curated(spark, root)), min_days, blocks=blocks)
 
 
 RETURN_CORRELATIONS_SQL = f"""WITH {CURATED_BARS_SQL},

@@ -295,3 +295,16 @@ def test_dedup_provider_is_one_row_per_key(spark, sf01):
     d = history.dedup_provider(read_table(spark, sf01, "provider_bars"))
     assert d.count() == d.select("ticker", "Date").distinct().count()
     assert os.path.isdir(sf01)
+
+
+def test_encoded_payloads_use_bare_non_numbers(spark):
+    import json as pyjson
+
+    rows = [(1, "AAA", "2024-01-02", float("nan"), 1.0, 1.0, float("inf"), None, 5)]
+    df = spark.createDataFrame(
+        rows, "fetch_id long, ticker string, Date string, Open double, High double, Low double, Close double, Adj_Close double, Volume long"
+    ).withColumn("Date", F.to_date("Date"))
+    text = extract.encode_fetches(df).first()["data"]
+    assert '"NaN"' not in text and "NaN" in text and "Infinity" in text
+    bar = pyjson.loads(text)[0]
+    assert math.isnan(bar["Open"]) and bar["Close"] == float("inf") and bar["Adj Close"] is None
