@@ -6,7 +6,6 @@ import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barforge.operators import analytics as A
 from barforge.operators.correlation import return_correlations as correlate

@@ -17,7 +17,7 @@ from pyspark.sql.observation import Observation
 from barforge.functions.compare import keys_match
 from barforge.operators import audit as U
 from barforge.operators import extract as X
-from barforge.operators.curate import clean_bars, curate_prices, first_by, latest_first, stamp_insert
+from barforge.operators.curate import clean_bars, curate_prices, first_by, latest_first
 from barforge.operators.history import repair_duplicates
 from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT, RUN_LOAD_TS
 from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD
