@@ -22,6 +22,7 @@ from barforge.operators.history import repair_duplicates
 from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT, RUN_LOAD_TS
 from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD
 from barforge.sources import store
+from barforge.sources.provider import fetch_from, land_fetched
 from barforge.sources.scratch import new_folder
 from barforge.sources.tables import read_raw, read_raw_table, read_table, spread_rows
 
@@ -244,3 +245,67 @@ def extract_and_land(
         spark, read_table(spark, root, "symbol_universe"), read_table(spark, root, "provider_bars"),
         raw_dir, as_of, period, load_ts,
     )
+
+
+def land_from_provider(
+    spark: SparkSession,
+    universe: DataFrame,
+    fetch,
+    raw_path: str,
+    period: str = DEFAULT_PERIOD,
+    load_ts: datetime = RUN_LOAD_TS,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Fetch every listed symbol through a live provider function and land raw rows.
+
+    `fetch(symbol, period, interval)` runs inside executor tasks (see
+    `barforge.sources.provider`); a symbol that raised lands its error as an
+    envelope, one with no bars the no-data envelope. The fetched bars are
+    written once before packing, so a retried task does not call the
+    provider again for rows already landed in this run. Returns the rows
+    written.
+    """
+    symbols = X.require_rows(X.active_symbols(universe), "symbols to fetch")
+    fetched = store.materialize(fetch_from(symbols, fetch, period, tasks=tasks), "fetched")
+    landed = land_fetched(symbols, fetched, period, load_ts)
+    checked = store.materialize(U.split_rejects(landed), "landed")
+    for row in checked.where("rejected").select("ticker", "reason").collect():
+        log.warning("skipped payload of %s: %s", row["ticker"], row["reason"])
+    good = checked.where(~F.col("rejected")).drop("rejected", "reason")
+    store.append(good, raw_path)
+    return good
+
+
+def provider_is_available(spark: SparkSession, fetch, probe_symbol: str, as_of: date, days: int = 5) -> bool:
+    """True when the provider answers the probe symbol with a bar in the `days` days before `as_of`.
+
+    The call runs in one task; an exception counts as unavailable.
+    """
+    probe = spark.createDataFrame([(probe_symbol,)], "symbol string")
+    bars = fetch_from(probe, fetch, "1mo", tasks=1).where(F.col("error").isNull())
+    recent = bars.where((F.col("Date") >= F.date_sub(F.lit(as_of), days)) & (F.col("Date") < F.lit(as_of)))
+    return not recent.isEmpty()
+
+
+def daily_run_from_provider(
+    spark: SparkSession,
+    universe: DataFrame,
+    fetch,
+    raw_path: str,
+    target_path: str,
+    as_of: date,
+    probe_symbol: str,
+    load_ts: datetime = RUN_LOAD_TS,
+    inserted_at: datetime = RUN_INSERTED_AT,
+) -> DataFrame:
+    """The scheduled run against a live provider: probe, fetch and land, curate, append.
+
+    Nothing is written when the probe fails. Returns the appended curated rows.
+    """
+    if not provider_is_available(spark, fetch, probe_symbol, as_of):
+        log.warning("provider unavailable for %s on %s; run skipped", probe_symbol, as_of)
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    land_from_provider(spark, universe, fetch, raw_path, DEFAULT_PERIOD, load_ts)
+    curated = store.materialize(curate_prices(_raw(spark, raw_path), inserted_at), "elt")
+    store.append(curated, target_path)
+    return curated

@@ -139,38 +139,44 @@ def stream_land_provider_bars(
     bars_path: str,
     checkpoint: str,
     max_files: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Land each provider fetch as one raw payload row, merging rows that arrive late.
 
-    Each batch appends its provider rows to `bars_path`, re-packs only the
-    fetches the batch touched from everything stored for them, and replaces
-    those fetches' rows in the landed table. State lives in storage, not in
-    executor memory, and a replayed batch produces the same payloads, so a
-    fetch is never landed twice.
+    Provider rows are kept in `bars_path` and landed payloads in
+    `landed_path`, both split into `buckets` folders by a hash of fetch_id.
+    A micro-batch stores its rows, then re-packs only the buckets it touched
+    from everything stored in them and overwrites just those buckets of the
+    landed table. Work per batch is bounded by the touched buckets, state
+    lives in storage rather than executor memory, and a replayed batch
+    overwrites its own rows, so no fetch is landed twice.
     """
     rows = read_stream(spark, provider_dir, PROVIDER_SCHEMA, max_files)
+    bucket = F.pmod(F.xxhash64("fetch_id"), F.lit(buckets)).cast("int")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # Rows are stored per batch; a replayed batch overwrites its own folder.
+        keyed = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite").partitionBy("batch_id").parquet(bars_path)
+            keyed.write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite").partitionBy("bucket", "batch_id").parquet(bars_path)
         )
-        touched = batch.select("fetch_id").distinct()
-        all_rows = s.read.parquet(bars_path).drop("batch_id")
-        fetch_rows = all_rows.join(touched, "fetch_id", "left_semi")
+        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = s.read.parquet(bars_path).where(F.col("bucket").isin(touched))
+        fetch_rows = stored.drop("batch_id", "bucket")
         payloads = encode_fetches(fetch_rows).join(
             fetch_rows.groupBy("fetch_id").agg(F.max("fetched_at").alias("load_timestamp")), "fetch_id"
         )
-        landed = read_if_exists(s, landed_path)
-        if landed is not None:
-            payloads = landed.join(touched, "fetch_id", "left_anti").unionByName(payloads)
-        store.replace(payloads, landed_path)
+        (
+            payloads.withColumn("bucket", bucket)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite").partitionBy("bucket").parquet(landed_path)
+        )
 
     _run(rows.writeStream.foreachBatch(land), checkpoint)
-    return spark.read.parquet(landed_path)
+    return spark.read.parquet(landed_path).drop("bucket")
 
 
 def stream_watermarked_curation(

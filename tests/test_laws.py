@@ -273,10 +273,11 @@ def test_incremental_stream_restart_writes_nothing_twice(spark, sf01):
 def test_stream_landing_equals_batch_encoding(spark, sf01):
     src = new_folder(spark, "prov")
     spark.read.schema(PROVIDER_SCHEMA).parquet(table_path(sf01, "provider_bars")).repartition(4, "Date").write.parquet(src)
-    landed = streams.stream_land_provider_bars(
-        spark, src, new_folder(spark, "l"), new_folder(spark, "b"), new_folder(spark, "ck"), max_files=1
-    )
+    paths = (new_folder(spark, "l"), new_folder(spark, "b"), new_folder(spark, "ck"))
+    landed = streams.stream_land_provider_bars(spark, src, *paths, max_files=1)
     assert landed.count() == landed.select("fetch_id").distinct().count()
+    again = streams.stream_land_provider_bars(spark, src, *paths, max_files=1)
+    assert again.count() == landed.count()
     cols = ["fetch_id", "Date", *VALUES]
     assert rows_of(decoded(landed, ["fetch_id"]), cols) == rows_of(read_table(spark, sf01, "provider_bars"), cols)
 
