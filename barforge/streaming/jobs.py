@@ -185,13 +185,16 @@ def stream_watermarked_curation(
     target_path: str,
     checkpoint: str,
     lateness: str = "3 days",
+    buckets: int = 64,
 ) -> DataFrame:
     """Curate raw loads as a stream with bounded state.
 
     Bars are grouped per key and load day under a watermark on the load
     time, so a key's state is dropped once the watermark passes its day and
     loads later than `lateness` are ignored. Each finished (key, day) result
-    is merged into the target, where the latest load wins.
+    is merged into the target, where the latest load wins. The target is
+    split into `buckets` folders by a hash of Symbol, and a batch rewrites
+    only the buckets it touched.
     """
     bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA)).where(F.col("Load_Timestamp").isNotNull())
     per_day = (
@@ -200,17 +203,26 @@ def stream_watermarked_curation(
         .agg(F.max(F.struct("Load_Timestamp", "Open", "High", "Low", "Close", "Adj_Close", "Volume", "Ticker")).alias("b"))
         .select(*CURATED_KEY, "b.*")
     )
+    bucket = F.pmod(F.xxhash64("Symbol"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = batch.withColumn("Inserted_At", F.current_timestamp()).select(*CURATED_COLUMNS)
-        stored = read_if_exists(s, target_path, CURATED_SCHEMA)
+        fresh = store.materialize(fresh.withColumn("bucket", bucket), f"curation-batch-{batch_id}")
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = read_if_exists(s, target_path)
         if stored is not None:
-            fresh = stored.unionByName(fresh)
-        store.replace(keep_latest(fresh).select(*CURATED_COLUMNS), target_path)
+            fresh = stored.where(F.col("bucket").isin(touched)).unionByName(fresh)
+        merged = store.materialize(keep_latest(fresh), f"curation-merge-{batch_id}")
+        (
+            merged.write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite").partitionBy("bucket").parquet(target_path)
+        )
 
     _run(per_day.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
-    return spark.read.schema(CURATED_SCHEMA).parquet(target_path)
+    return spark.read.parquet(target_path).select(*CURATED_COLUMNS)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -309,3 +309,15 @@ def test_encoded_payloads_use_bare_non_numbers(spark):
     assert '"NaN"' not in text and "NaN" in text and "Infinity" in text
     bar = pyjson.loads(text)[0]
     assert math.isnan(bar["Open"]) and bar["Close"] == float("inf") and bar["Adj Close"] is None
+
+
+def test_watermarked_curation_keeps_one_latest_bar_per_key(spark, sf01):
+    raw_dir = new_folder(spark, "rawdir")
+    read_raw(spark, table_path(sf01, "raw_loads")).repartition(4).write.parquet(raw_dir)
+    out = streams.stream_watermarked_curation(spark, raw_dir, new_folder(spark, "t"), new_folder(spark, "ck"))
+    n = out.count()
+    assert n == out.select("Symbol", "Date").distinct().count()
+    batch = curation.curate_prices(spark, sf01)
+    # Late loads may be dropped, so the stream holds at most the batch keys.
+    assert out.select("Symbol", "Date").exceptAll(batch.select("Symbol", "Date")).count() == 0
+    assert n <= batch.count()
