@@ -321,3 +321,22 @@ def test_watermarked_curation_keeps_one_latest_bar_per_key(spark, sf01):
     # Late loads may be dropped, so the stream holds at most the batch keys.
     assert out.select("Symbol", "Date").exceptAll(batch.select("Symbol", "Date")).count() == 0
     assert n <= batch.count()
+
+
+def test_stream_restarts_do_not_count_twice(spark, sf01):
+    raw_dir = new_folder(spark, "rawdir")
+    raw = read_raw(spark, table_path(sf01, "raw_loads"))
+    raw.repartition(3).write.parquet(raw_dir)
+    audit_paths = (new_folder(spark, "s"), new_folder(spark, "ck"))
+    alert_paths = (new_folder(spark, "a"), new_folder(spark, "ck"))
+    latest_paths = (new_folder(spark, "s"), new_folder(spark, "ck"))
+    first_audit = rows_of(streams.stream_load_audit(spark, raw_dir, *audit_paths), ["ticker", "raw_rows", "clean_bars"])
+    first_alerts = streams.stream_error_alerts(spark, raw_dir, *alert_paths).count()
+    first_latest = rows_of(streams.stream_latest_bar(spark, raw_dir, *latest_paths), ["Symbol", "Date", "Close"])
+    # New raw rows land: a second copy of the table. The restarted streams read only them.
+    raw.write.mode("append").parquet(raw_dir)
+    audit = rows_of(streams.stream_load_audit(spark, raw_dir, *audit_paths), ["ticker", "raw_rows", "clean_bars"])
+    doubled = Counter({(t, 2 * r, 2 * c): n for (t, r, c), n in first_audit.items()})
+    assert audit == doubled
+    assert streams.stream_error_alerts(spark, raw_dir, *alert_paths).count() == 2 * first_alerts
+    assert rows_of(streams.stream_latest_bar(spark, raw_dir, *latest_paths), ["Symbol", "Date", "Close"]) == first_latest

@@ -214,3 +214,24 @@ def test_unordered_dedup_keeps_one_row_per_key(spark):
     rows = [(f"[{bar(open_=10.0)}, {bar(open_=11.0)}]", "AAA", "1d", T1)]
     bars = curate.clean_bars(raw(spark, rows))
     assert curate.dedup_bars(bars, order_by=None).count() == 1
+
+
+def test_zero_closes_do_not_fail_division(spark):
+    from barforge.operators import analytics
+
+    # Made-up bars: a zero close, a zero adjusted close and a NaN adjusted close.
+    bars = spark.createDataFrame(
+        [
+            ("AAA", "2024-01-02", 1.0, 2.0, 0.5, 0.0, 1.0, 10),
+            ("AAA", "2024-01-03", 1.0, 2.0, 0.5, 1.0, 0.0, 10),
+            ("AAA", "2024-01-04", 1.0, 2.0, 0.5, 2.0, float("nan"), 10),
+            ("AAA", "2024-01-05", 1.0, 2.0, 0.5, 2.0, 1.0, 10),
+        ],
+        "Symbol string, Date string, Open double, High double, Low double, Close double, Adj_Close double, Volume long",
+    ).withColumn("Date", F.to_date("Date"))
+    adj = {r["Date"].day: r for r in analytics.adjusted_ohlc(bars).collect()}
+    assert adj[2]["adj_open"] is None and adj[3]["adj_open"] == 0.0 and adj[4]["adj_close"] is None
+    ret = {r["Date"].day: r for r in analytics.daily_returns(bars).collect()}
+    assert ret[3]["ret"] is None and ret[4]["adj_ret"] is None and ret[5]["ret"] == 0.0
+    events = analytics.adjustment_events(bars).collect()
+    assert [(r["ex_date"].day, r["factor"]) for r in events] == [(5, 0.0)]
