@@ -1,6 +1,7 @@
 """Plan shape and partitioning properties of the flagship curation."""
 
 import math
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,6 @@ def test_encoding_then_parsing_returns_the_bars(spark, bars):
     def norm(v):
         return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
-    expected = sorted((d.isoformat(), *map(norm, rest)) for d, *rest in bars)
-    got = sorted((r["Date"], *(norm(r[c]) for c in ["Open", "High", "Low", "Close", "Adj Close", "Volume"])) for r in back)
-    assert got == [tuple(e) for e in expected]
+    expected = Counter((d.isoformat(), *map(norm, rest)) for d, *rest in bars)
+    got = Counter((r["Date"], *(norm(r[c]) for c in ["Open", "High", "Low", "Close", "Adj Close", "Volume"])) for r in back)
+    assert got == expected
