@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.compare import issue_codes
@@ -23,7 +23,7 @@ from barforge.functions.payload import (
     json_value,
     parse_bars,
 )
-from barforge.operators.curate import explode_payloads, is_complete, latest_first
+from barforge.operators.curate import explode_payloads, is_complete
 from barforge.operators.extract import normalized_symbol
 from barforge.schemas import DAILY_INTERVAL, RAW_COLUMNS, REQUEST_PERIODS, VALUE_COLUMNS
 
@@ -144,42 +144,36 @@ def loads_per_day(raw: DataFrame) -> DataFrame:
 def load_audit(raw: DataFrame) -> DataFrame:
     """Per ticker: raw rows, parsed bars, clean bars, curated rows, envelopes, date span.
 
-    One parse of each payload feeds every count: bars are ranked within
-    (ticker, Date) to find the curated survivor, then all counts are one
-    grouped aggregate.
+    Each payload is parsed once. A ticker's curated rows are its distinct
+    dates with a clean bar, so no ranking is needed: bars are first counted
+    per (ticker, Date, clean) with map-side partial aggregation, which folds
+    any number of copies, and then rolled up per ticker.
     """
-    per_raw = raw.select(
-        "ticker", is_envelope(F.col("data")).alias("envelope"), F.lit(1).alias("raw_row")
+    per_raw = raw.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(is_envelope(F.col("data")), 1)).alias("envelopes"),
     )
-    exploded = explode_payloads(raw).select(
-        "ticker", "Date", "position", *VALUE_COLUMNS, F.col("load_timestamp").alias("Load_Timestamp"),
-        (F.coalesce(F.col("request_interval") == DAILY_INTERVAL, F.lit(False)) & is_complete()).alias("clean"),
+    clean = F.coalesce(F.col("request_interval") == DAILY_INTERVAL, F.lit(False)) & is_complete()
+    per_key = (
+        explode_payloads(raw)
+        .select("ticker", "Date", clean.alias("clean"))
+        .groupBy("ticker", "Date", "clean")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Only clean bars compete for a key; each broken bar gets its own window
-    # partition, so a ticker with many broken loads does not form one group.
-    spread = F.when(~F.col("clean"), F.struct("Load_Timestamp", "position"))
-    w = Window.partitionBy("ticker", "Date", "clean", spread).orderBy(*latest_first())
-    ranked = exploded.withColumn(
-        "survivor", F.col("clean") & (F.row_number().over(w) == 1)
+    per_bar = per_key.groupBy("ticker").agg(
+        F.sum("n").cast("long").alias("parsed_bars"),
+        F.sum(F.when(F.col("clean"), F.col("n")).otherwise(0)).cast("long").alias("clean_bars"),
+        F.count(F.when(F.col("clean"), 1)).alias("curated_rows"),
+        F.min(F.when(F.col("clean"), F.col("Date"))).alias("first_date"),
+        F.max(F.when(F.col("clean"), F.col("Date"))).alias("last_date"),
     )
-    bars = ranked.select(
-        "ticker", F.lit(False).alias("envelope"), F.lit(0).alias("raw_row"),
-        F.lit(1).alias("parsed"), F.col("clean").cast("int").alias("clean"),
-        F.col("survivor").cast("int").alias("curated"),
-        F.when(F.col("survivor"), F.col("Date")).alias("cdate"),
-    )
-    rows = per_raw.select(
-        "ticker", "envelope", "raw_row", F.lit(0).alias("parsed"), F.lit(0).alias("clean"),
-        F.lit(0).alias("curated"), F.lit(None).cast("date").alias("cdate"),
-    ).unionByName(bars)
-    return rows.groupBy("ticker").agg(
-        F.sum("raw_row").cast("long").alias("raw_rows"),
-        F.sum("parsed").cast("long").alias("parsed_bars"),
-        F.sum("clean").cast("long").alias("clean_bars"),
-        F.sum("curated").cast("long").alias("curated_rows"),
-        F.count(F.when(F.col("envelope"), 1)).alias("envelopes"),
-        F.min("cdate").alias("first_date"),
-        F.max("cdate").alias("last_date"),
+    joined = per_raw.join(per_bar, per_raw["ticker"].eqNullSafe(per_bar["ticker"]), "left")
+    return joined.select(
+        per_raw["ticker"], "raw_rows",
+        F.coalesce("parsed_bars", F.lit(0)).alias("parsed_bars"),
+        F.coalesce("clean_bars", F.lit(0)).alias("clean_bars"),
+        F.coalesce("curated_rows", F.lit(0)).alias("curated_rows"),
+        "envelopes", "first_date", "last_date",
     )
 
 
@@ -240,8 +234,19 @@ def validate_raw(raw: DataFrame) -> DataFrame:
 
 
 def validate_provider(provider: DataFrame) -> DataFrame:
-    """Provider bar rows that are suspect before packing, with sorted issue codes."""
-    w = Window.partitionBy("fetch_id", "Date")
+    """Provider bar rows that are suspect before packing, with sorted issue codes.
+
+    Repeats within a fetch are counted with a grouped aggregate and joined
+    back, so a bar repeated many times is folded on the map side and a hot
+    join key is split by adaptive execution.
+    """
+    repeats = (
+        provider.groupBy("fetch_id", "Date").count().where(F.col("count") > 1)
+        .select(F.col("fetch_id").alias("_f"), F.col("Date").alias("_d"), F.lit(True).alias("_rep"))
+    )
+    provider = provider.join(
+        repeats, (provider["fetch_id"] == repeats["_f"]) & (provider["Date"] == repeats["_d"]), "left"
+    )
     t = F.col("ticker")
     prices = ["Open", "High", "Low", "Close"]
     nan_price = reduce(lambda a, b: a | b, [F.coalesce(F.isnan(c), F.lit(False)) for c in prices])
@@ -250,7 +255,7 @@ def validate_provider(provider: DataFrame) -> DataFrame:
         ("nan_adj", F.isnan("Adj_Close")),
         ("null_volume", F.col("Volume").isNull()),
         ("weekend", F.dayofweek("Date").isin(1, 7)),
-        ("repeated_in_fetch", F.count(F.lit(1)).over(w) > 1),
+        ("repeated_in_fetch", F.coalesce(F.col("_rep"), F.lit(False))),
         ("unclean_ticker", t != normalized_symbol(t)),
         ("high_below_low", (F.col("High") < F.col("Low")) & ~F.isnan("High") & ~F.isnan("Low")),
     ]

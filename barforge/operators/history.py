@@ -24,6 +24,16 @@ def _values() -> Column:
     return F.struct(*VALUE_COLUMNS)
 
 
+def distinct_versions(clean: DataFrame) -> DataFrame:
+    """Clean bars with exact copies removed: one row per key, load time and values.
+
+    None of the history reports depends on how often a load repeated a bar,
+    so copies are folded first, with map-side partial aggregation, and the
+    per-key windows see at most one row per distinct load and value set.
+    """
+    return clean.dropDuplicates([*CURATED_KEY, "Load_Timestamp", *VALUE_COLUMNS])
+
+
 def _changed(c: str) -> Column:
     """The column takes more than one value in the group (null and NaN are values)."""
     n_null = F.count(F.when(F.col(c).isNull(), 1))
@@ -38,6 +48,7 @@ def restatements(clean: DataFrame) -> DataFrame:
     orders of the same (Symbol, Date) partitioning, so the whole report needs
     one shuffle and no row is duplicated for distinct counting.
     """
+    clean = distinct_versions(clean)
     by_values = Window.partitionBy(*CURATED_KEY).orderBy(*VALUE_COLUMNS)
     by_load = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp")
     prev_values = F.lag(_values()).over(by_values)
@@ -67,7 +78,7 @@ def version_history(clean: DataFrame) -> DataFrame:
     time (the curated tie-break within one load), a version starts where the
     values change, and `valid_to` is the next version's start.
     """
-    timed = clean.where(F.col("Load_Timestamp").isNotNull())
+    timed = distinct_versions(clean.where(F.col("Load_Timestamp").isNotNull()))
     order = [F.col("Load_Timestamp").asc()] + [F.col(c).desc_nulls_last() for c in VALUE_COLUMNS]
     w = Window.partitionBy(*CURATED_KEY).orderBy(*order)
     first_of_load = timed.withColumn(
@@ -97,7 +108,7 @@ def first_vs_latest(clean: DataFrame) -> DataFrame:
         F.col("Load_Timestamp").asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in VALUE_COLUMNS]
     )
     w_last = Window.partitionBy(*CURATED_KEY).orderBy(*latest_first())
-    ranked = clean.select(
+    ranked = distinct_versions(clean).select(
         *CURATED_KEY, *VALUE_COLUMNS, "Load_Timestamp",
         F.row_number().over(w_first).alias("_f"),
         F.row_number().over(w_last).alias("_l"),
@@ -179,7 +190,7 @@ def split_events(
     Such bars are grouped per symbol and restating load; the event's ratio
     is their median price ratio.
     """
-    timed = clean.where(F.col("Load_Timestamp").isNotNull())
+    timed = distinct_versions(clean.where(F.col("Load_Timestamp").isNotNull()))
     w = Window.partitionBy(*CURATED_KEY).orderBy("Load_Timestamp", *[F.col(c).desc_nulls_last() for c in VALUE_COLUMNS])
     steps = timed.select(
         "Symbol", "Date", "Load_Timestamp",

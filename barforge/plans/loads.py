@@ -20,7 +20,7 @@ from barforge.operators import extract as X
 from barforge.operators.curate import clean_bars, curate_prices, first_by, latest_first
 from barforge.operators.history import repair_duplicates
 from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT, RUN_LOAD_TS
-from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD
+from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD, VALUE_COLUMNS
 from barforge.sources import store
 from barforge.sources.provider import fetch_from, land_fetched
 from barforge.sources.scratch import new_folder
@@ -141,6 +141,8 @@ def replay_daily_runs(
     the per-day appends then write each day's rows in date order.
     """
     bars = clean_bars(_raw(spark, raw_path)).where(F.col("Load_Timestamp").isNotNull())
+    # Copies of a bar cannot change which bar wins, so they are folded first.
+    bars = bars.dropDuplicates([*CURATED_KEY, "Load_Timestamp", *VALUE_COLUMNS])
     bars = bars.withColumn("_seen", store.utc_day("Load_Timestamp"))
     target = spark.read.schema(CURATED_SCHEMA).parquet(target_path)
     bars = new_keys(bars, target)
