@@ -214,3 +214,34 @@ def split_events(
         F.min("Date").alias("first_restated"),
         F.max("Date").alias("last_restated"),
     )
+
+
+def load_latency(clean: DataFrame) -> DataFrame:
+    """How quickly new trading days reach the raw table, per symbol.
+
+    A bar's latency is the number of days from its Date to the UTC day of the
+    first load that delivered it. Only bars dated on or after the symbol's
+    first load day count: older bars arrive as backfill, not as news. Copies
+    are folded by the first grouped aggregate.
+    """
+    timed = clean.where(F.col("Load_Timestamp").isNotNull()).select(
+        "Symbol", "Date",
+        F.date_from_unix_date(
+            F.floor(F.unix_micros("Load_Timestamp") / F.lit(86_400_000_000)).cast("int")
+        ).alias("load_day"),
+    )
+    first_seen = timed.groupBy("Symbol", "Date").agg(F.min("load_day").alias("first_day"))
+    # One row per (Symbol, Date): the per-symbol window is bounded by the calendar.
+    with_start = first_seen.withColumn(
+        "start_day", F.min("first_day").over(Window.partitionBy("Symbol"))
+    )
+    fresh = with_start.where(F.col("Date") >= F.col("start_day")).withColumn(
+        "days", F.datediff("first_day", "Date")
+    )
+    return fresh.groupBy("Symbol").agg(
+        F.count(F.lit(1)).alias("new_bars"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+        F.avg("days").alias("avg_days"),
+        (F.count(F.when(F.col("days") <= 1, 1)) / F.count(F.lit(1))).alias("within_1d"),
+    )

@@ -363,3 +363,20 @@ j AS (SELECT coalesce(a."Symbol", b."Symbol") AS "Symbol", coalesce(a."Date", b.
              ELSE []::VARCHAR[] END AS diff_columns
       FROM a FULL OUTER JOIN curated b ON a."Symbol" = b."Symbol" AND a."Date" = b."Date")
 SELECT * FROM j WHERE status IS NOT NULL"""
+
+
+def load_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, the delay in days between a new bar's date and its first delivery."""
+    return H.load_latency(clean_bars(raw_loads(spark, root)))
+
+
+LOAD_LATENCY_REPORT_SQL = "WITH " + EXPLODED_BARS_SQL + """,
+first_seen AS (SELECT "Symbol", "Date", min(CAST("Load_Timestamp" AS DATE)) AS first_day
+               FROM clean_bars WHERE "Load_Timestamp" IS NOT NULL GROUP BY 1, 2),
+start AS (SELECT "Symbol", min(first_day) AS start_day FROM first_seen GROUP BY 1),
+fresh AS (SELECT f."Symbol", first_day - f."Date" AS days FROM first_seen f
+          JOIN start s ON f."Symbol" IS NOT DISTINCT FROM s."Symbol" WHERE f."Date" >= s.start_day)
+SELECT "Symbol", count(*) AS new_bars, CAST(min(days) AS INTEGER) AS min_days,
+  CAST(max(days) AS INTEGER) AS max_days, avg(days) AS avg_days,
+  count(*) FILTER (WHERE days <= 1) / count(*) AS within_1d
+FROM fresh GROUP BY 1"""

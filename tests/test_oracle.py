@@ -51,6 +51,7 @@ CASES = [
     (reports, "bar_version_history"),
     (reports, "provider_vs_raw_diff"),
     (extraction, "flatten_wide_frame"),
+    (reports, "load_latency_report"),
 ]
 
 
