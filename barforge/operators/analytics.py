@@ -281,3 +281,23 @@ def trading_day_gaps(bars: DataFrame, holidays=DEFAULT_HOLIDAYS) -> DataFrame:
     return gap.groupBy("Symbol", "run").agg(
         F.min("gs").alias("gap_start"), F.max("ge").alias("gap_end"), F.sum("n").alias("missing_days")
     ).drop("run")
+
+
+def market_correlation(returns: DataFrame, n: int = 60) -> DataFrame:
+    """Rolling correlation of each symbol's adjusted return with the market's.
+
+    The market return of a date is the equal-weight mean of the finite
+    adjusted returns of all symbols on it (one grouped aggregate, one row
+    per date, joined back on Date). corr_n is the Pearson correlation over
+    this bar and the n - 1 before it, null unless all n returns are finite,
+    or when either series is constant in the window.
+    """
+    kept = returns.where(F.col("Symbol").isNotNull()).select("Symbol", "Date", "adj_ret")
+    finite = is_finite(F.col("adj_ret"))
+    market = kept.where(finite).groupBy("Date").agg(F.avg("adj_ret").alias("market_ret"))
+    joined = kept.join(market, "Date", "left")
+    w = _by_symbol().rowsBetween(-(n - 1), 0)
+    usable = F.count(F.when(finite & F.col("market_ret").isNotNull(), 1)).over(w)
+    spread = F.stddev_samp("adj_ret").over(w) * F.stddev_samp("market_ret").over(w)
+    corr = F.when((usable == n) & (spread > 0), F.corr("adj_ret", "market_ret").over(w))
+    return joined.select("Symbol", "Date", "market_ret", corr.alias(f"corr_{n}"))

@@ -272,3 +272,20 @@ SELECT a."Symbol" AS symbol_a, b."Symbol" AS symbol_b, count(*) AS n_days,
   CASE WHEN var_samp(a.adj_ret) > 0 AND var_samp(b.adj_ret) > 0 THEN corr(a.adj_ret, b.adj_ret) END AS corr
 FROM r a JOIN r b ON a."Date" = b."Date" AND a."Symbol" < b."Symbol"
 GROUP BY 1, 2 HAVING count(*) >= 60"""
+
+
+def market_correlation(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
+    """Rolling 60-bar correlation of each symbol's adjusted returns with the market's."""
+    return A.market_correlation(A.daily_returns(curated(spark, root)), n)
+
+
+MARKET_CORRELATION_SQL = f"""WITH {CURATED_BARS_SQL},
+{_RET},
+kept AS (SELECT "Symbol", "Date", adj_ret FROM returns WHERE "Symbol" IS NOT NULL),
+market AS (SELECT "Date", avg(adj_ret) AS market_ret FROM kept WHERE isfinite(adj_ret) GROUP BY 1),
+j AS (SELECT k.*, m.market_ret FROM kept k LEFT JOIN market m USING ("Date"))
+SELECT "Symbol", "Date", market_ret,
+  CASE WHEN count(CASE WHEN isfinite(adj_ret) AND market_ret IS NOT NULL THEN 1 END) {_ROWS(60)} = 60
+        AND stddev_samp(adj_ret) {_ROWS(60)} * stddev_samp(market_ret) {_ROWS(60)} > 0
+       THEN corr(adj_ret, market_ret) {_ROWS(60)} END AS corr_60
+FROM j"""

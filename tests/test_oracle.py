@@ -27,6 +27,7 @@ CASES = [
     (analytics, "trading_day_gaps"),
     (analytics, "latest_bar_per_symbol"),
     (analytics, "return_correlations"),
+    (analytics, "market_correlation"),
     (extraction, "normalize_symbol_universe"),
     (extraction, "select_symbols"),
     (extraction, "lookback_window"),
