@@ -168,6 +168,18 @@ def replay_daily_runs(
     return result
 
 
+def _report_rejects(checked: DataFrame) -> None:
+    """Keep payloads that could not be landed in a rejects table and log how many."""
+    rejected = checked.where("rejected")
+    if rejected.isEmpty():
+        return
+    spark = checked.sparkSession
+    path = new_folder(spark, "rejected-payloads")
+    rejected.write.parquet(path)
+    count = spark.read.parquet(path).count()
+    log.warning("skipped %d payloads that are not valid JSON; kept in %s", count, path)
+
+
 def land_symbols(
     spark: SparkSession,
     universe: DataFrame,
@@ -186,8 +198,7 @@ def land_symbols(
     bars = X.provider_answer(provider, symbols, as_of, period)
     landed = X.land_payloads(symbols, bars, load_ts, period)
     checked = store.materialize(U.split_rejects(landed), "landed")
-    for row in checked.where("rejected").select("ticker", "reason").collect():
-        log.warning("skipped payload of %s: %s", row["ticker"], row["reason"])
+    _report_rejects(checked)
     good = checked.where(~F.col("rejected")).drop("rejected", "reason")
     store.append(good, raw_path)
     return good
@@ -271,8 +282,7 @@ def land_from_provider(
     fetched = store.materialize(fetch_from(symbols, fetch, period, tasks=tasks), "fetched")
     landed = land_fetched(symbols, fetched, period, load_ts)
     checked = store.materialize(U.split_rejects(landed), "landed")
-    for row in checked.where("rejected").select("ticker", "reason").collect():
-        log.warning("skipped payload of %s: %s", row["ticker"], row["reason"])
+    _report_rejects(checked)
     good = checked.where(~F.col("rejected")).drop("rejected", "reason")
     store.append(good, raw_path)
     return good
