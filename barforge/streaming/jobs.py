@@ -43,8 +43,9 @@ def incremental_load_stream(
 ) -> DataFrame:
     """Insert-only load as a stream: each micro-batch appends bars of new keys.
 
-    A batch keeps one bar per key, drops keys the target already holds, and
-    appends the rest stamped with the batch time. A replayed batch finds its
+    A batch keeps one bar per key, drops keys the target already holds (only
+    target keys within the batch's date range are read), and appends the
+    rest stamped with the batch time. A replayed batch finds its
     keys already stored and writes nothing, so restarts never write a key
     twice. Appended rows are also logged to `appended_path`, which is
     returned.
@@ -52,8 +53,17 @@ def incremental_load_stream(
     bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        target = batch.sparkSession.read.schema(CURATED_SCHEMA).parquet(target_path)
-        fresh = new_keys(keep_latest(batch), target).withColumn("Inserted_At", F.current_timestamp())
+        s = batch.sparkSession
+        latest = store.materialize(keep_latest(batch), f"stream-latest-{batch_id}")
+        low, high = latest.agg(F.min("Date"), F.max("Date")).first()
+        if low is None:
+            return
+        # Only target keys inside the batch's dates can clash; the Date filter
+        # reaches the Parquet scan, so a daily batch reads a few days of keys.
+        target = s.read.schema(CURATED_SCHEMA).parquet(target_path).where(
+            F.col("Date").between(F.lit(low), F.lit(high))
+        )
+        fresh = new_keys(latest, target).withColumn("Inserted_At", F.current_timestamp())
         written = store.materialize(fresh.select(*CURATED_COLUMNS), f"stream-batch-{batch_id}")
         if not written.isEmpty():
             store.append(written, appended_path)
