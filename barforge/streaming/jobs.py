@@ -45,32 +45,42 @@ def incremental_load_stream(
 
     A batch keeps one bar per key, drops keys the target already holds (only
     target keys within the batch's date range are read), and appends the
-    rest stamped with the batch time. A replayed batch finds its
-    keys already stored and writes nothing, so restarts never write a key
-    twice. Appended rows are also logged to `appended_path`, which is
-    returned.
+    rest stamped with the batch time. Each batch first logs its rows under
+    `appended_path` (one folder per batch), then appends to the target only
+    keys it still lacks; a replayed batch reuses its log, so restarts never
+    write a key twice. The log, all rows the stream appended, is returned.
     """
     bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        latest = store.materialize(keep_latest(batch), f"stream-latest-{batch_id}")
-        low, high = latest.agg(F.min("Date"), F.max("Date")).first()
-        if low is None:
-            return
-        # Only target keys inside the batch's dates can clash; the Date filter
-        # reaches the Parquet scan, so a daily batch reads a few days of keys.
-        target = s.read.schema(CURATED_SCHEMA).parquet(target_path).where(
-            F.col("Date").between(F.lit(low), F.lit(high))
-        )
-        fresh = new_keys(latest, target).withColumn("Inserted_At", F.current_timestamp())
-        written = store.materialize(fresh.select(*CURATED_COLUMNS), f"stream-batch-{batch_id}")
-        if not written.isEmpty():
-            store.append(written, appended_path)
-            store.append(written, target_path)
+        batch_dir = f"{appended_path}/batch_id={batch_id}"
+        # A replayed batch reuses the rows it already logged, so the log and
+        # the target get the same rows whichever step a failure interrupted.
+        logged = read_if_exists(s, batch_dir, CURATED_SCHEMA)
+        if logged is None or logged.isEmpty():
+            latest = store.materialize(keep_latest(batch), f"stream-latest-{batch_id}")
+            low, high = latest.agg(F.min("Date"), F.max("Date")).first()
+            if low is None:
+                return
+            # Only target keys inside the batch's dates can clash; the Date
+            # filter reaches the Parquet scan, so a daily batch reads a few days.
+            target = s.read.schema(CURATED_SCHEMA).parquet(target_path).where(
+                F.col("Date").between(F.lit(low), F.lit(high))
+            )
+            fresh = new_keys(latest, target).withColumn("Inserted_At", F.current_timestamp())
+            fresh.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(batch_dir)
+            logged = s.read.schema(CURATED_SCHEMA).parquet(batch_dir)
+        target = s.read.schema(CURATED_SCHEMA).parquet(target_path)
+        missing = new_keys(logged, target)
+        if not missing.isEmpty():
+            store.append(store.materialize(missing, f"stream-batch-{batch_id}"), target_path)
 
     _run(bars.writeStream.foreachBatch(load), checkpoint)
-    return spark.read.schema(CURATED_SCHEMA).parquet(appended_path)
+    logged = read_if_exists(spark, appended_path)
+    if logged is None:
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    return logged.select(*CURATED_COLUMNS)
 
 
 def stream_load_audit(spark: SparkSession, raw_dir: str, state_path: str, checkpoint: str) -> DataFrame:
