@@ -286,7 +286,7 @@ SELECT ticker, count(*) AS loads, count(*) FILTER (WHERE ok) AS ok_loads,
 FROM flags f GROUP BY ticker"""
 
 LOADS_PER_DAY_SQL = f"""WITH {RAW_FACTS_SQL}
-SELECT CAST(load_timestamp AS DATE) AS load_date, count(*) AS loads, count(DISTINCT ticker) AS tickers,
+SELECT CAST(timezone('UTC', load_timestamp) AS DATE) AS load_date, count(*) AS loads, count(DISTINCT ticker) AS tickers,
   CAST(sum(n_bars) AS BIGINT) AS bars, count(*) FILTER (WHERE is_env) AS envelopes,
   count(*) FILTER (WHERE n_bars = 0) AS unusable
 FROM raw_kinds GROUP BY 1"""
@@ -371,7 +371,7 @@ def load_latency_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOAD_LATENCY_REPORT_SQL = "WITH " + EXPLODED_BARS_SQL + """,
-first_seen AS (SELECT "Symbol", "Date", min(CAST("Load_Timestamp" AS DATE)) AS first_day
+first_seen AS (SELECT "Symbol", "Date", min(CAST(timezone('UTC', "Load_Timestamp") AS DATE)) AS first_day
                FROM clean_bars WHERE "Load_Timestamp" IS NOT NULL GROUP BY 1, 2),
 start AS (SELECT "Symbol", min(first_day) AS start_day FROM first_seen GROUP BY 1),
 fresh AS (SELECT f."Symbol", first_day - f."Date" AS days FROM first_seen f
