@@ -48,3 +48,18 @@ def test_weekend_bar_does_not_break_a_gap(spark):
     assert gaps == [("2024-01-03", "2024-01-03", 1), ("2024-01-05", "2024-01-09", 3)]
     cov = analytics.symbol_coverage(bars).first()
     assert (cov["n_bars"], cov["expected_days"], cov["missing_days"]) == (5, 8, 4)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf01):
+    from barforge.plans import analytics, reports
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    before = rows(reports.loads_per_day(spark, sf01)), rows(analytics.weekly_bars(spark, sf01))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = rows(reports.loads_per_day(spark, sf01)), rows(analytics.weekly_bars(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
