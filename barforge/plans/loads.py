@@ -8,7 +8,7 @@ is what was written and does not change when the target does.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -159,12 +159,10 @@ def replay_daily_runs(
     result = store.materialize(
         stamped.select(*CURATED_COLUMNS, F.col("run_day").cast("date")), "replay"
     )
-    d = start
-    while d <= end:
-        today = result.where(F.col("run_day") == F.lit(d)).select(*CURATED_COLUMNS)
-        if not today.isEmpty():
-            store.append(today, target_path)
-        d += timedelta(days=1)
+    # The days that append something: at most one value per day of the range.
+    days = sorted(r["run_day"] for r in result.select("run_day").distinct().collect())
+    for d in days:
+        store.append(result.where(F.col("run_day") == F.lit(d)).select(*CURATED_COLUMNS), target_path)
     return result
 
 
