@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from barforge.functions.compare import differing, same
 from barforge.operators.curate import first_by, latest_first
-from barforge.operators.extract import latest_fetch_first
 from barforge.schemas import CURATED_KEY, VALUE_COLUMNS
 
 
@@ -174,10 +173,6 @@ def repair_duplicates(target: DataFrame) -> DataFrame:
     return first_by(target, CURATED_KEY, latest_first([F.col("Inserted_At").desc_nulls_last()]))
 
 
-def provider_latest(provider: DataFrame) -> DataFrame:
-    return first_by(provider, ["ticker", "Date"], latest_fetch_first())
-
-
 def split_events(
     clean: DataFrame, min_move: float = 0.1, volume_tolerance: float = 0.05
 ) -> DataFrame:

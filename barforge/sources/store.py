@@ -60,11 +60,6 @@ def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return staged
 
 
-def copy_table(spark: SparkSession, source: str, target: str) -> None:
-    """Copy the rows of one Parquet table into a new folder."""
-    spark.read.parquet(source).write.parquet(target)
-
-
 RAW_PARTITIONED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields + [T.StructField("load_date", T.DateType())]
 )

@@ -235,3 +235,13 @@ def test_zero_closes_do_not_fail_division(spark):
     assert ret[3]["ret"] is None and ret[4]["adj_ret"] is None and ret[5]["ret"] == 0.0
     events = analytics.adjustment_events(bars).collect()
     assert [(r["ex_date"].day, r["factor"]) for r in events] == [(5, 0.0)]
+
+
+def test_conform_raw_matches_names_and_fills_missing(spark):
+    from barforge.sources.tables import conform_raw
+
+    df = spark.createDataFrame([("[]", "AAA", 1)], "DATA string, Ticker string, extra int")
+    out = conform_raw(df)
+    assert out.columns == ["data", "ticker", "request_period", "request_interval", "load_timestamp"]
+    r = out.first()
+    assert (r["data"], r["ticker"], r["request_period"], r["load_timestamp"]) == ("[]", "AAA", None, None)
