@@ -161,13 +161,23 @@ def pack_payloads(bars: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def encode_fetches(provider: DataFrame) -> DataFrame:
-    """Each provider fetch as the JSON payload text that lands in the raw table."""
-    packed = provider.groupBy("fetch_id").agg(
+    """Each provider fetch as the JSON payload text that lands in the raw table.
+
+    Repeated rows are kept in the payload. They are counted per fetch first,
+    with map-side partial aggregation, so copies cross the shuffle as one row
+    with a count and are expanded again only inside the payload.
+    """
+    bar = bar_struct(F.col("Date")).alias("bar")
+    counted = provider.groupBy("fetch_id", "ticker", bar).agg(F.count(F.lit(1)).alias("n"))
+    packed = counted.groupBy("fetch_id").agg(
         F.min("ticker").alias("ticker"),
-        encode_bars(sorted_bars(F.collect_list(bar_struct(F.col("Date"))))).alias("data"),
-        F.count(F.lit(1)).alias("n_bars"),
+        F.collect_list(F.struct("bar", "n")).alias("bars"),
+        F.sum("n").alias("n_bars"),
+    )
+    expanded = F.flatten(F.transform("bars", lambda x: F.array_repeat(x["bar"], x["n"].cast("int"))))
+    return packed.select(
+        "fetch_id", "ticker", encode_bars(sorted_bars(expanded)).alias("data"), F.col("n_bars").cast("long")
     )
-    return packed.select("fetch_id", "ticker", "data", "n_bars")
 
 
 def latest_provider_bars(provider: DataFrame) -> DataFrame:
