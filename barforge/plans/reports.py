@@ -16,15 +16,14 @@ from barforge.plans.curation import CURATED_BARS_SQL, EXPLODED_BARS_SQL, raw_loa
 from barforge.plans.defaults import RUN_INSERTED_AT
 from barforge.sources import store
 from barforge.sources.scratch import new_folder
-from barforge.sources.tables import read_table
+from barforge.sources.tables import read_raw_table, read_table
 
 log = logging.getLogger(__name__)
 
 
 def preview_raw(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n raw rows in a fixed order, whole and untruncated."""
-    return U.preview(read_table(spark, root, "raw_loads").select(
-        "data", "ticker", "request_period", "request_interval", "load_timestamp"), n)
+    return U.preview(read_raw_table(spark, root), n)
 
 
 def raw_json_validity(spark: SparkSession, root: str) -> DataFrame:
