@@ -8,6 +8,7 @@ plan.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from barforge.schemas import RAW_SCHEMA
 from barforge.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to a new scratch folder and return it read back.
@@ -49,10 +52,17 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with the rows of `df`.
 
-    Returns the staged copy of the rows, which stays valid when the target
-    is replaced again later.
+    The rows are first written to a staged copy on the checkpoint storage
+    and the target is then overwritten from it. Spark removes the old files
+    when the overwrite starts, so if that write fails the target can be
+    restored from the staged copy, whose path is logged first. Returns the
+    staged copy, which stays valid when the target is replaced again later.
     """
-    staged = materialize(df, "replace")
+    spark = df.sparkSession
+    staged_path = new_folder(spark, "replace")
+    df.write.parquet(staged_path)
+    staged = spark.read.schema(df.schema).parquet(staged_path)
+    log.info("replacing %s from the staged copy %s", path, staged_path)
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
