@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from barforge.schemas import PAYLOAD_SCHEMA
 
-# A JSON array or object is complete only if its text ends with the closing
-# bracket; the parser itself stops after the first value and ignores the rest.
-_CLOSED_CONTAINER = r"(?s)^\s*(\[.*\]|\{.*\})\s*\z"
+# The parser stops after the first JSON value and ignores the rest, so an
+# array or object counts as complete only if the text's last non-blank
+# character closes the bracket its first one opens. Only the ends are read:
+# the first non-blank character, and the last one within the final 256.
+_TAIL = 256
 # A top-level scalar that is exactly one JSON value (bare NaN/Infinity allowed).
 _SCALAR = (
     r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity"
@@ -27,6 +29,25 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _first_char(d: Column) -> Column:
+    return F.regexp_extract(d, r"^\s*(\S)", 1)
+
+
+def _last_char(d: Column) -> Column:
+    return F.regexp_extract(F.substring(d, -_TAIL, _TAIL), r"(\S)\s*\z", 1)
+
+
+def closed_container(d: Column) -> Column:
+    """The text is one bracketed JSON array or object, judged by its two ends."""
+    first, last = _first_char(d), _last_char(d)
+    return ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+
+
+def one_scalar(d: Column) -> Column:
+    """The text is exactly one JSON scalar (bare NaN and Infinity allowed)."""
+    return ~_first_char(d).isin("[", "{") & d.rlike(_SCALAR)
+
+
 def parse_bars(data: str | Column = "data") -> Column:
     """The payload as `array<struct<bar>>`, or null when it holds no bar array.
 
@@ -35,7 +56,7 @@ def parse_bars(data: str | Column = "data") -> Column:
     only, and NaN stays NaN. Text that is not one complete JSON value is null.
     """
     d = _col(data)
-    return F.when(d.rlike(_CLOSED_CONTAINER), F.from_json(d, PAYLOAD_SCHEMA))
+    return F.when(closed_container(d), F.from_json(d, PAYLOAD_SCHEMA))
 
 
 def json_value(data: str | Column = "data") -> Column:
@@ -44,9 +65,7 @@ def json_value(data: str | Column = "data") -> Column:
     JSON `null` gives a variant null, which is not SQL null.
     """
     d = _col(data)
-    return F.when(
-        d.rlike(_CLOSED_CONTAINER) | d.rlike(_SCALAR), F.from_json(d, "variant")
-    )
+    return F.when(closed_container(d) | one_scalar(d), F.from_json(d, "variant"))
 
 
 def json_kind(data: str | Column, value: Column) -> Column:
