@@ -55,6 +55,10 @@ def curated_count(spark, data):
         (GOOD.lower(), 0),
         (bar(open_=5, volume=3000000000, extra=',"Note":"x"'), 1),
         (f"[{GOOD}] trailing", 0),
+        (f"\n\t [{GOOD}]\r\n\n", 1),
+        ("[\n  " + GOOD.replace(",", ",\n    ") + "\n]\n", 1),
+        (f"[{GOOD}}}", 0),
+        (f"{GOOD} ]", 0),
         ("<html><body>busy</body></html>", 0),
     ],
 )
