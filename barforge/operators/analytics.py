@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from barforge.functions.arith import ieee_divide, safe_divide
 from barforge.functions.compare import is_finite, issue_codes
-from barforge.functions.dates import DEFAULT_HOLIDAYS, as_date, is_trading_day, trading_days_between
+from barforge.functions.dates import (
+    DEFAULT_HOLIDAYS,
+    as_date,
+    is_trading_day,
+    parse_period,
+    period_start,
+    trading_days_between,
+)
 from barforge.operators.curate import first_by
 
 
@@ -301,3 +308,23 @@ def market_correlation(returns: DataFrame, n: int = 60) -> DataFrame:
     spread = F.stddev_samp("adj_ret").over(w) * F.stddev_samp("market_ret").over(w)
     corr = F.when((usable == n) & (spread > 0), F.corr("adj_ret", "market_ret").over(w))
     return joined.select("Symbol", "Date", "market_ret", corr.alias(f"corr_{n}"))
+
+
+def gap_refetch_requests(gaps: DataFrame, as_of: date | str, periods: Sequence[str]) -> DataFrame:
+    """Provider requests that would refill each run of missing trading days.
+
+    For every gap the shortest of `periods` whose lookback from `as_of`
+    reaches back past the gap's first day, or null when none does. Gaps are
+    one small row each; no data is re-read.
+    """
+    ordered = sorted(periods, key=lambda p: _period_days(parse_period(p)))
+    day = as_date(as_of)
+    choice = F.lit(None).cast("string")
+    for p in reversed(ordered):
+        choice = F.when(period_start(day, p) < F.col("gap_start"), F.lit(p)).otherwise(choice)
+    return gaps.select("Symbol", "gap_start", "gap_end", "missing_days", choice.alias("request_period"))
+
+
+def _period_days(parsed: tuple[int, str]) -> int:
+    n, unit = parsed
+    return n * {"y": 366, "mo": 31, "d": 1}[unit]

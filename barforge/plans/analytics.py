@@ -13,6 +13,7 @@ from barforge.operators.curate import curate_prices as curate
 from barforge.operators.extract import active_symbols
 from barforge.plans.curation import CURATED_BARS_SQL, raw_loads
 from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT
+from barforge.schemas import REQUEST_PERIODS
 from barforge.sources.tables import read_table
 
 
@@ -289,3 +290,22 @@ SELECT "Symbol", "Date", market_ret,
         AND stddev_samp(adj_ret) {_ROWS(60)} * stddev_samp(market_ret) {_ROWS(60)} > 0
        THEN corr(adj_ret, market_ret) {_ROWS(60)} END AS corr_60
 FROM j"""
+
+
+def gap_refetch_requests(spark: SparkSession, root: str, as_of: date = RUN_DAY) -> DataFrame:
+    """Each run of missing trading days with the shortest request period that refills it."""
+    gaps = A.trading_day_gaps(curated(spark, root))
+    return A.gap_refetch_requests(gaps, as_of, REQUEST_PERIODS)
+
+
+GAP_REFETCH_REQUESTS_SQL = TRADING_DAY_GAPS_SQL.replace(
+    'SELECT "Symbol", min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days\nFROM miss GROUP BY "Symbol", grp',
+    """, gaps AS (SELECT "Symbol", min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days
+FROM miss GROUP BY "Symbol", grp)
+SELECT *, CASE WHEN DATE '2026-09-30' - INTERVAL 1 DAY < gap_start THEN '1d'
+               WHEN DATE '2026-09-30' - INTERVAL 5 DAY < gap_start THEN '5d'
+               WHEN DATE '2026-09-30' - INTERVAL 1 MONTH < gap_start THEN '1mo'
+               WHEN DATE '2026-09-30' - INTERVAL 1 YEAR < gap_start THEN '1y'
+               WHEN DATE '2026-09-30' - INTERVAL 10 YEAR < gap_start THEN '10y' END AS request_period
+FROM gaps""",
+)

@@ -25,6 +25,7 @@ CASES = [
     (analytics, "ohlc_sanity_report"),
     (analytics, "symbol_coverage"),
     (analytics, "trading_day_gaps"),
+    (analytics, "gap_refetch_requests"),
     (analytics, "latest_bar_per_symbol"),
     (analytics, "return_correlations"),
     (analytics, "market_correlation"),
