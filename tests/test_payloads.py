@@ -249,3 +249,11 @@ def test_conform_raw_matches_names_and_fills_missing(spark):
     assert out.columns == ["data", "ticker", "request_period", "request_interval", "load_timestamp"]
     r = out.first()
     assert (r["data"], r["ticker"], r["request_period"], r["load_timestamp"]) == ("[]", "AAA", None, None)
+
+
+def test_split_rejects_raises_on_an_empty_batch(spark, tmp_path):
+    from barforge.plans import reports
+
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(str(tmp_path / "raw_loads.parquet"))
+    with pytest.raises(ValueError):
+        reports.split_rejects(spark, str(tmp_path))
