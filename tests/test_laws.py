@@ -340,3 +340,31 @@ def test_stream_restarts_do_not_count_twice(spark, sf01):
     assert audit == doubled
     assert streams.stream_error_alerts(spark, raw_dir, *alert_paths).count() == 2 * first_alerts
     assert rows_of(streams.stream_latest_bar(spark, raw_dir, *latest_paths), ["Symbol", "Date", "Close"]) == first_latest
+
+
+def test_heavy_tickers_with_a_hot_ticker_and_reduced_counters(spark):
+    import random
+
+    # Made-up load rows: one ticker holds a third of them, 400 others share the rest.
+    rng = random.Random(3)
+    rows = [("HOT", "x" * rng.randrange(1, 50)) for _ in range(1000)]
+    rows += [(f"T{rng.randrange(400)}", "y" * rng.randrange(1, 50)) for _ in range(2000)]
+    rows.append((None, None))
+    df = spark.createDataFrame(rows, "ticker string, data string").repartition(6)
+    share, eps = 0.01, 0.005  # 200 counters per task, far fewer than the 401 tickers
+    est = {r["ticker"]: r for r in sketches.heavy_tickers(df, share, eps).collect()}
+    n = len(rows)
+    total_bytes = sum(len(d) for _, d in rows if d)
+    exact = Counter(t for t, _ in rows)
+    exact_bytes = Counter()
+    for t, d in rows:
+        exact_bytes[t] += len(d) if d else 0
+    assert "HOT" in est
+    for t, c in exact.items():
+        if c >= share * n:
+            assert t in est
+        if c < share * n / 2:
+            assert t not in est
+        if t in est:
+            assert abs(est[t]["est_rows"] - c) <= eps * n
+            assert abs(est[t]["est_bytes"] - exact_bytes[t]) <= eps * total_bytes
