@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import packing, token_counts
+from barforge.llm import jaccard_join, packing, token_counts, toxicity
 from barforge.sources.tables import read_table
 
 #: A text of more tokens doesn't fit the context of a small model.
@@ -23,3 +23,26 @@ def corpus_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return counted.select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return jaccard_join.link_near_copies(read_table(spark, root, "documents"))
+
+
+#: Whether a document is kept apart from training, to measure the classifier.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.Classifier:
+    """A classifier fitted to labelled documents that aren't held out."""
+    labels = read_table(spark, root, "labels").filter(~HELD_OUT)
+    return toxicity.fit(read_table(spark, root, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document."""
+    scored = toxicity.score_documents(read_table(spark, root, "documents"), toxicity_model(spark, root))
+    return scored.select(
+        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

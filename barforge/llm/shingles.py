@@ -52,10 +52,13 @@ def _together(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield held
 
 
-def word_hashes(texts: list[bytes], separator: np.ndarray = _SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_hashes(
+    texts: list[bytes], separator: np.ndarray = _SPACE, leading: int | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the words of a few texts at a time, and where each text's words begin and end.
 
-    Words are what stands between the bytes marked in ``separator``; A-Z count as a-z.
+    Words are what stands between the bytes marked in ``separator``; A-Z count as
+    a-z. With ``leading``, there is a second row of hashes, of that many first bytes.
     """
     for group in _together(texts):
         data = np.frombuffer(b" " + b" ".join(group) + b" ", np.uint8)
@@ -64,6 +67,8 @@ def word_hashes(texts: list[bytes], separator: np.ndarray = _SPACE) -> Iterator[
         ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
         power, inverse = _powers(max(AT_ONCE + 2, 1 << len(data).bit_length()))
         total = np.cumsum(_CODE[data] * power[: len(data)], dtype=np.uint64)
+        if leading:
+            ends = np.stack([ends, np.minimum(ends, starts + leading)])
         hashes = mix((total[ends - 1] - total[starts - 1]) * inverse[starts])
         borders = np.cumsum([0, *(len(t) + 1 for t in group)])
         yield hashes, np.searchsorted(starts, borders + 1)
@@ -72,11 +77,15 @@ def word_hashes(texts: list[bytes], separator: np.ndarray = _SPACE) -> Iterator[
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted; one of all words if there are fewer than five."""
     for words, borders in word_hashes(texts):
-        spans = sum((words[k : len(words) - WORDS + 1 + k] * _PLACE[k] for k in range(WORDS)), np.uint64(0)) if len(words) >= WORDS else words[:0]
+        n_spans = max(0, len(words) - WORDS + 1)
+        spans = np.zeros(n_spans, np.uint64)
+        for k in range(WORDS):
+            spans += words[k : n_spans + k] * _PLACE[k]
         spans = mix(spans)
         for first, last in zip(borders[:-1].tolist(), borders[1:].tolist()):
             if last - first >= WORDS:
                 yield np.unique(spans[first : last - WORDS + 1])
             else:
                 n = last - first
-                yield mix((words[first:last] * _PLACE[:n]).sum(dtype=np.uint64, keepdims=True) + np.uint64(n))[: n > 0]
+                whole = (words[first:last] * _PLACE[:n]).sum(dtype=np.uint64, keepdims=True)
+                yield mix(whole + np.uint64(n))[: n > 0]
