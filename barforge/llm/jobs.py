@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import jaccard_join, packing, token_counts, toxicity
+from barforge.llm import jaccard_join, mixing, packing, token_counts, toxicity, url_filter, vector_search
 from barforge.sources.tables import read_table
 
 #: A text of more tokens doesn't fit the context of a small model.
@@ -46,3 +46,38 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+#: Hosts and path beginnings whose pages are wanted or not.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every page by the URL rules."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge_pages(read_table(spark, root, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product.
+
+    Components are counted in steps of 1/64, so that scores are exact.
+    """
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    vectors = read_table(spark, root, "embeddings").filter(finite).select("vec_id", steps.alias("v"))
+    return vector_search.exact_top_k(vectors, "vec_id % 20 = 0", k=20)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix at the target weights takes."""
+    mixed = mixing.mix_sources(read_table(spark, root, "documents"))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
