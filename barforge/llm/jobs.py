@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import jaccard_join, mixing, packing, token_counts, toxicity, url_filter, vector_search
+from barforge.llm import (
+    fingerprints,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from barforge.sources.tables import read_table
 
 #: A text of more tokens doesn't fit the context of a small model.
@@ -31,12 +42,12 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 #: Whether a document is kept apart from training, to measure the classifier.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.Classifier:
     """A classifier fitted to labelled documents that aren't held out."""
-    labels = read_table(spark, root, "labels").filter(~HELD_OUT)
+    labels = read_table(spark, root, "labels").filter(f"not {HELD_OUT}")
     return toxicity.fit(read_table(spark, root, "documents"), labels)
 
 
@@ -44,7 +55,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document."""
     scored = toxicity.score_documents(read_table(spark, root, "documents"), toxicity_model(spark, root))
     return scored.select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
@@ -81,3 +92,39 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that earlier documents have."""
+    cleaned = line_dedup.drop_recurring_lines(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_dropped", "text")
+
+
+def fingerprint_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document, and again with its last third replaced by another's text.
+
+    Shows how far an edit moves a fingerprint, against the distance to another document.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_anchors(docs)
+    docs = docs.select("doc_id", "text", fingerprints.fingerprint("anchors").alias("fingerprint"))
+    docs = fingerprints.with_next(docs, ["text", "fingerprint"]).withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.expr(
+        "concat(left(text, cast(n_chars - n_chars div 3 as int)), left(coalesce(next_text, ''), cast(n_chars div 3 as int)))"
+    )
+    docs = fingerprints.with_anchors(docs.withColumn("edited", edited), "edited")
+    docs = docs.withColumn("edited_fingerprint", fingerprints.fingerprint("anchors"))
+    return docs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
