@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.bloom import keep_possible
 from barforge.llm.components import connected_components
 from barforge.llm.shingles import mix, shingle_sets
 from barforge.sources.store import materialize
@@ -149,7 +150,9 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of document ids that link."""
     pairs = materialize(pairs.distinct(), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
+    # Most documents are in no pair; the filter spares their texts the shuffle.
+    possible = keep_possible(docs.select("doc_id", "text"), ids, "doc_id")
+    texts = materialize(possible.join(ids, "doc_id", "left_semi"), "texts")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return materialize(both.mapInArrow(_compare, f"a {doc_id}, b {doc_id}"), "links")

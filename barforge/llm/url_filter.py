@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the filter, so its size is fixed; a longer list only passes more false hits.
-BLOCKS = 1 << 12
-#: Bits that a URL sets in its block.
-BITS = 4
+from barforge.llm.bloom import keep_possible
 
 #: Verdict for pages that no rule fits.
 UNLISTED = "allow"
@@ -31,22 +28,6 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def _block(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS))
-
-
-def _bits(key: str) -> Column:
-    """The bits of a key in its block: six bits of a second hash name each of them."""
-    places = [f"shiftleft(1L, cast(shiftrightunsigned(h, {6 * k}) & 63 as int))" for k in range(BITS)]
-    expression = " | ".join(places).replace("h,", f"xxhash64({key}, 'bits'),")
-    return F.expr(expression)
-
-
-def bloom_filter(rules: DataFrame) -> DataFrame:
-    """The blocks in use, at most BLOCKS rows: block, filled."""
-    return rules.groupBy(_block("rule").alias("block")).agg(F.bit_or(_bits("rule")).alias("filled"))
-
-
 def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Judge each page's URL: page_id, host, path, rule, verdict.
 
@@ -70,11 +51,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
         F.concat(F.substring_index("host", ".", -s["labels"]), F.left("path", F.lit(s["characters"]))) for s in shapes
     ]
     listed = urls.select("host", "path", F.explode(F.array_distinct(F.array(*keys))).alias("rule"))
-    possible = (
-        listed.withColumn("block", _block("rule"))
-        .join(F.broadcast(bloom_filter(rules)), "block")
-        .filter(F.col("filled").bitwiseAND(_bits("rule")) == _bits("rule"))
-    )
+    possible = keep_possible(listed, rules, "rule")
     best = (
         possible.join(rules, "rule").groupBy("host", "path")
         .agg(F.min(F.struct(-F.length("rule"), "rule", "verdict")).alias("best"))
