@@ -7,8 +7,12 @@ For example:
 
     python -m barforge curate_prices /data/store /data/out/curated inserted_at=2026-10-01T00:00:00+00:00
 
+A load job takes the raw table and the target table instead, and changes the target:
+
+    spark-submit --py-files barforge.zip barforge/cli.py incremental_load /data/raw /data/target
+
 JOB is a job of `barforge.plans.curation`, `analytics`, `extraction` or
-`reports` taking (spark, folder, ...). Parameters are converted to the type
+`reports` taking (spark, folder, ...), or a load job of `loads`. Parameters are converted to the type
 of the job's default for them (date, datetime, int, float or text).
 """
 
@@ -20,9 +24,9 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from barforge.plans import analytics, curation, extraction, reports
+from barforge.plans import analytics, curation, extraction, loads, reports
 
-MODULES = [curation, analytics, extraction, reports]
+MODULES = [curation, analytics, extraction, reports, loads]
 
 
 def find_job(name: str):
@@ -30,7 +34,7 @@ def find_job(name: str):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            if params[:2] == ["spark", "root"] or params[:3] == ["spark", "raw_path", "target_path"]:
                 return fn
     raise SystemExit(f"unknown job {name!r}")
 
@@ -43,7 +47,7 @@ def convert(fn, assignments: list[str]) -> dict:
         if key not in sig.parameters:
             raise SystemExit(f"job has no parameter {key!r}")
         default = sig.parameters[key].default
-        if isinstance(default, datetime):
+        if isinstance(default, datetime) or key in ("inserted_at", "load_ts"):
             out[key] = datetime.fromisoformat(text)
         elif isinstance(default, date):
             out[key] = date.fromisoformat(text)
@@ -68,7 +72,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     fn = find_job(args.job)
     spark = SparkSession.builder.appName(f"barforge-{args.job}").getOrCreate()
-    fn(spark, args.tables, **convert(fn, args.params)).write.mode(args.mode).parquet(args.output)
+    params = convert(fn, args.params)
+    if "target_path" in list(inspect.signature(fn).parameters)[:3]:
+        fn(spark, args.tables, args.output, **params)  # the job writes its target itself
+    else:
+        fn(spark, args.tables, **params).write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":

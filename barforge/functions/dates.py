@@ -81,3 +81,10 @@ def trading_days_between(start: Column, end: Column, holidays=DEFAULT_HOLIDAYS)
             )
         )
     return (weekdays - hol).cast("long")
+
+
+def run_time(at: datetime | Column | None = None) -> Column:
+    """The given time as a timestamp, or the time of the run when omitted."""
+    if at is None:
+        return F.current_timestamp()
+    return at if isinstance(at, Column) else F.lit(at).cast("timestamp")

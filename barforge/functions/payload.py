@@ -8,21 +8,18 @@ serialiser writes them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barforge.schemas import PAYLOAD_SCHEMA
 
-# The parser stops after the first JSON value and ignores the rest, so an
-# array or object counts as complete only if the text's last non-blank
-# character closes the bracket its first one opens. Only the ends are read:
-# the first non-blank character, and the last one within the final 256.
-_TAIL = 256
-# A top-level scalar that is exactly one JSON value (bare NaN/Infinity allowed).
-_SCALAR = (
-    r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity"
-    r'|true|false|null|"([^"\\]|\\.)*")\s*\z'
-)
+# The parser stops after the first JSON value and ignores the rest. So a text is
+# parsed as the first element of an array with a known second one: only if the text
+# is one complete value does the parser find both.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _col(c: str | Column) -> Column:
@@ -33,19 +30,15 @@ def _first_char(d: Column) -> Column:
     return F.regexp_extract(d, r"^\s*(\S)", 1)
 
 
-def _last_char(d: Column) -> Column:
-    return F.regexp_extract(F.substring(d, -_TAIL, _TAIL), r"(\S)\s*\z", 1)
-
-
-def closed_container(d: Column) -> Column:
-    """The text is one bracketed JSON array or object, judged by its two ends."""
-    first, last = _first_char(d), _last_char(d)
-    return ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+def is_one_value(data: str | Column = "data") -> Column:
+    """The text is exactly one complete JSON value (bare NaN and Infinity allowed)."""
+    parts = F.from_json(F.concat(F.lit("["), _col(data), F.lit(',"end"]')), "array<string>", _STRICT)
+    return F.coalesce(_only_if(parts, lambda x: F.get(x, F.lit(1)) == "end").isNotNull(), F.lit(False))
 
 
-def one_scalar(d: Column) -> Column:
-    """The text is exactly one JSON scalar (bare NaN and Infinity allowed)."""
-    return ~_first_char(d).isin("[", "{") & d.rlike(_SCALAR)
+def _only_if(parts: Column, second: Callable[[Column], Column]) -> Column:
+    """The parsed pair if it is one and its second element is right; it is parsed once."""
+    return F.get(F.filter(F.array(parts), lambda x: (F.size(x) == 2) & second(x)), F.lit(0))
 
 
 def parse_bars(data: str | Column = "data") -> Column:
@@ -56,27 +49,32 @@ def parse_bars(data: str | Column = "data") -> Column:
     only, and NaN stays NaN. Text that is not one complete JSON value is null.
     """
     d = _col(data)
-    return F.when(closed_container(d), F.from_json(d, PAYLOAD_SCHEMA))
+    arrays = F.from_json(F.concat(F.lit("["), d, F.lit(",[]]")), T.ArrayType(PAYLOAD_SCHEMA), _STRICT)
+    objects = F.from_json(F.concat(F.lit("["), d, F.lit(",null]")), PAYLOAD_SCHEMA, _STRICT)
+    first = _first_char(d)
+    return F.when(
+        first == "[", F.get(_only_if(arrays, lambda x: F.size(F.get(x, F.lit(1))) == 0), F.lit(0))
+    ).when(first == "{", F.slice(_only_if(objects, lambda x: F.get(x, F.lit(1)).isNull()), 1, 1))
 
 
 def json_value(data: str | Column = "data") -> Column:
     """The payload as a schemaless `variant`, null unless it is one complete value.
 
-    JSON `null` gives a variant null, which is not SQL null.
+    JSON `null` gives a variant null, which is not SQL null. An object with a
+    repeated key has no variant, though it is valid JSON.
     """
     d = _col(data)
-    return F.when(closed_container(d) | one_scalar(d), F.from_json(d, "variant"))
+    return F.when(is_one_value(d), F.from_json(d, "variant"))
 
 
-def json_kind(data: str | Column, value: Column) -> Column:
+def json_kind(data: str | Column) -> Column:
     """Type of the payload's single top-level JSON value, null when invalid.
 
-    `value` must be `json_value(data)`. One of array, object, string, number,
-    boolean or null.
+    One of array, object, string, number, boolean or null.
     """
-    first = F.regexp_extract(_col(data), r"^\s*(\S)", 1)
+    first = _first_char(_col(data))
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
+        F.when(~is_one_value(data), F.lit(None).cast("string"))
         .when(first == "[", "array")
         .when(first == "{", "object")
         .when(first == '"', "string")

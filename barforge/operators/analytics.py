@@ -260,12 +260,6 @@ def symbol_coverage(bars: DataFrame, holidays=DEFAULT_HOLIDAYS) -> DataFrame:
     )
 
 
-def _next_trading_day(d: Column, step: int, holidays) -> Column:
-    """The first trading day after (step=1) or before (step=-1) d."""
-    days = F.sequence(F.date_add(d, step), F.date_add(d, 7 * step))
-    return F.filter(days, lambda x: is_trading_day(x, holidays))[0]
-
-
 def trading_day_gaps(bars: DataFrame, holidays=DEFAULT_HOLIDAYS) -> DataFrame:
     """Runs of consecutive missing trading days inside each symbol's history.
 
@@ -279,12 +273,15 @@ def trading_day_gaps(bars: DataFrame, holidays=DEFAULT_HOLIDAYS) -> DataFrame:
         F.sum(F.when(is_trading_day(F.col("Date"), holidays), 1).otherwise(0))
         .over(_by_symbol().rowsBetween(Window.unboundedPreceding, -1)).alias("run"),
     ).where(F.col("prev").isNotNull())
-    gap = seq.select(
+    between = F.sequence(F.date_add("prev", 1), F.date_sub("Date", 1))
+    gap = seq.where(F.datediff("Date", "prev") > 1).select(
         "Symbol", F.coalesce("run", F.lit(0)).alias("run"),
-        _next_trading_day(F.col("prev"), 1, holidays).alias("gs"),
-        _next_trading_day(F.col("Date"), -1, holidays).alias("ge"),
-    ).where(F.col("gs") <= F.col("ge"))
-    gap = gap.withColumn("n", trading_days_between(F.col("gs"), F.col("ge"), holidays))
+        F.filter(between, lambda x: is_trading_day(x, holidays)).alias("days"),
+    ).where(F.size("days") > 0)
+    gap = gap.select(
+        "Symbol", "run", F.array_min("days").alias("gs"), F.array_max("days").alias("ge"),
+        F.size("days").alias("n"),
+    )
     return gap.groupBy("Symbol", "run").agg(
         F.min("gs").alias("gap_start"), F.max("ge").alias("gap_end"), F.sum("n").alias("missing_days")
     ).drop("run")

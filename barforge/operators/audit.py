@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from barforge.functions.compare import issue_codes
 from barforge.functions.payload import (
-    array_elements,
     error_text,
     has_error_key,
     has_object_element,
     json_kind,
+    is_one_value,
     json_value,
     parse_bars,
 )
@@ -58,8 +58,11 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     with_v = raw.withColumn("_v", v)
     return with_v.select(
         *raw.columns,
-        json_kind(F.col("data"), F.col("_v")).alias("kind"),
-        F.size(array_elements(F.col("_v"))).cast("int").alias("n_elements"),
+        json_kind(F.col("data")).alias("kind"),
+        F.when(
+            F.startswith(F.ltrim("data"), F.lit("[")) & is_one_value("data"),
+            F.size(F.from_json("data", "array<string>")),
+        ).alias("n_elements"),
         error_text(F.col("_v")).alias("error"),
         F.when(F.col("_v").isNotNull(), has_error_key(F.col("_v"))).alias("has_error"),
         has_object_element(F.col("_v")).alias("has_object"),
@@ -119,7 +122,7 @@ def split_rejects(raw: DataFrame) -> DataFrame:
     """
     d = F.col("data")
     blank = d.rlike(r"^\s*\z")
-    valid = json_value(d).isNotNull()
+    valid = is_one_value(d)
     reason = F.when(d.isNull(), "null").when(blank, "empty").when(~valid, "invalid_json")
     return raw.select(*RAW_COLUMNS, reason.isNotNull().alias("rejected"), reason.alias("reason"))
 

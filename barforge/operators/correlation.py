@@ -25,6 +25,8 @@ def _pair_stats(min_days: int):
     def compute(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(key[0]), int(key[1])
         wide = pdf.pivot(index="Date", columns="Symbol", values="x")
+        # Differences to a symbol's first return keep small variances exact.
+        wide = wide - wide.bfill().iloc[0]
         blocks = pdf.drop_duplicates("Symbol").set_index("Symbol")["block"]
         left = [s for s in wide.columns if blocks[s] == bi]
         right = [s for s in wide.columns if blocks[s] == bj]

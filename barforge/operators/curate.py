@@ -20,6 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.dates import run_time
 from barforge.functions.payload import parse_bars
 from barforge.schemas import (
     CURATED_COLUMNS,
@@ -155,21 +156,14 @@ def stamp_load(
     df: DataFrame, period: str, interval: str = DAILY_INTERVAL, at: datetime | Column | None = None
 ) -> DataFrame:
     """Add the load lineage of landed rows: request period, interval and load time."""
-    when = F.current_timestamp() if at is None else (at if isinstance(at, Column) else F.lit(at).cast("timestamp"))
     return df.withColumns(
-        {"request_period": F.lit(period), "request_interval": F.lit(interval), "load_timestamp": when}
+        {"request_period": F.lit(period), "request_interval": F.lit(interval), "load_timestamp": run_time(at)}
     )
 
 
 def stamp_insert(df: DataFrame, inserted_at: datetime | Column | None = None) -> DataFrame:
     """Add `Inserted_At`: the given run time, or the current time when omitted."""
-    if inserted_at is None:
-        value = F.current_timestamp()
-    elif isinstance(inserted_at, Column):
-        value = inserted_at
-    else:
-        value = F.lit(inserted_at).cast("timestamp")
-    return df.withColumn("Inserted_At", value)
+    return df.withColumn("Inserted_At", run_time(inserted_at))
 
 
 def curate_prices(raw: DataFrame, inserted_at: datetime | Column | None = None) -> DataFrame:

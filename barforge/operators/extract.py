@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.dates import as_date, parse_period, period_start
+from barforge.functions.dates import as_date, parse_period, period_start, run_time
 from barforge.functions.payload import bar_struct, encode_bars, error_envelope, sorted_bars
 from barforge.operators.curate import first_by
 from barforge.schemas import (
@@ -203,7 +203,7 @@ def land_payloads(
         F.col("symbol").alias("ticker"),
         F.lit(period).alias("request_period"),
         F.lit(DAILY_INTERVAL).alias("request_interval"),
-        F.lit(load_ts).cast("timestamp").alias("load_timestamp"),
+        run_time(load_ts).alias("load_timestamp"),
     )
 
 
@@ -261,5 +261,5 @@ def land_wide_frame(wide: DataFrame, load_ts, period: str = DEFAULT_PERIOD) -> D
         data.alias("data"), "ticker",
         F.lit(period).alias("request_period"),
         F.lit(DAILY_INTERVAL).alias("request_interval"),
-        F.lit(load_ts).cast("timestamp").alias("load_timestamp"),
+        run_time(load_ts).alias("load_timestamp"),
     )

@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.arith import safe_divide
 from barforge.functions.compare import differing, same
 from barforge.operators.curate import first_by, latest_first
 from barforge.schemas import CURATED_KEY, VALUE_COLUMNS
@@ -190,8 +191,8 @@ def split_events(
     steps = timed.select(
         "Symbol", "Date", "Load_Timestamp",
         F.lag("Load_Timestamp").over(w).alias("prev_load"),
-        (F.lag("Close").over(w) / F.col("Close")).alias("price_ratio"),
-        (F.col("Volume") / F.lag("Volume").over(w)).alias("volume_ratio"),
+        safe_divide(F.lag("Close").over(w), F.col("Close")).alias("price_ratio"),
+        safe_divide(F.col("Volume"), F.lag("Volume").over(w)).alias("volume_ratio"),
         F.lag("Volume").over(w).alias("prev_volume"),
     )
     candidates = steps.where(

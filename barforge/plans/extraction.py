@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.operators import extract as X
 from barforge.operators.history import dedup_provider
-from barforge.plans.defaults import RUN_DAY, RUN_LOAD_TS
+from barforge.plans.defaults import RUN_DAY
 from barforge.schemas import DAILY_INTERVAL, DEFAULT_PERIOD
 from barforge.sources.tables import read_table
 
@@ -79,11 +79,6 @@ def flatten_wide_frame(spark: SparkSession, root: str) -> DataFrame:
     return X.flatten_wide(read_table(spark, root, "wide_frames"))
 
 
-def land_wide_frame(spark: SparkSession, root: str, load_ts: datetime = RUN_LOAD_TS) -> DataFrame:
-    """A wide multi-symbol download as raw rows, one JSON payload per symbol."""
-    return X.land_wide_frame(read_table(spark, root, "wide_frames"), load_ts)
-
-
 def dedup_provider_bars(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping provider fetches reduced to one bar per symbol and date."""
     return dedup_provider(_provider(spark, root))

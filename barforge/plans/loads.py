@@ -2,7 +2,8 @@
 
 Each job takes the paths of the tables it reads and writes. Rows that a job
 returns are materialised before the target changes, so the returned frame
-is what was written and does not change when the target does.
+is what was written and does not change when the target does. Load and insert
+times are the time of the run unless they are given.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from barforge.operators import audit as U
 from barforge.operators import extract as X
 from barforge.operators.curate import clean_bars, curate_prices, first_by, latest_first
 from barforge.operators.history import repair_duplicates
-from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT, RUN_LOAD_TS
+from barforge.plans.defaults import RUN_DAY
 from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD, VALUE_COLUMNS
 from barforge.sources import store
 from barforge.sources.provider import fetch_from, land_fetched
@@ -53,7 +54,7 @@ def append_raw_partitioned(spark: SparkSession, root: str, raw_dir: str | None =
 
 
 def curate_and_append(
-    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime = RUN_INSERTED_AT
+    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime | None = None
 ) -> DataFrame:
     """Read the raw table, log counts and a preview, curate, and append to the target.
 
@@ -75,7 +76,7 @@ def curate_and_append(
 
 
 def incremental_load(
-    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime = RUN_INSERTED_AT
+    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime | None = None
 ) -> DataFrame:
     """Append curated bars whose key the target lacks; return the appended rows.
 
@@ -93,7 +94,7 @@ def rebuild_curated_table(
     spark: SparkSession,
     root: str,
     target_path: str | None = None,
-    inserted_at: datetime = RUN_INSERTED_AT,
+    inserted_at: datetime | None = None,
 ) -> DataFrame:
     """Overwrite the target with a fresh curation of all raw history, split by year.
 
@@ -109,7 +110,7 @@ def rebuild_curated_table(
 
 
 def upsert_latest_bars(
-    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime = RUN_INSERTED_AT
+    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime | None = None
 ) -> DataFrame:
     """Merge fresh curated bars into the target, one row per key; replace the target.
 
@@ -185,7 +186,7 @@ def land_symbols(
     raw_path: str,
     as_of: date,
     period: str = DEFAULT_PERIOD,
-    load_ts: datetime = RUN_INSERTED_AT,
+    load_ts: datetime | None = None,
 ) -> DataFrame:
     """Fetch each listed symbol's bars and append one raw JSON row per symbol.
 
@@ -221,8 +222,8 @@ def daily_elt_run(
     target_path: str,
     as_of: date,
     probe_symbol: str,
-    load_ts: datetime = RUN_INSERTED_AT,
-    inserted_at: datetime = RUN_INSERTED_AT,
+    load_ts: datetime | None = None,
+    inserted_at: datetime | None = None,
 ) -> DataFrame:
     """One scheduled run: probe, fetch and land, curate all raw history, append.
 
@@ -244,7 +245,7 @@ def extract_and_land(
     raw_dir: str | None = None,
     as_of: date = RUN_DAY,
     period: str = DEFAULT_PERIOD,
-    load_ts: datetime = RUN_LOAD_TS,
+    load_ts: datetime | None = None,
 ) -> DataFrame:
     """Fetch the listed symbols from the provider table and land raw rows.
 
@@ -258,13 +259,27 @@ def extract_and_land(
     )
 
 
+def land_wide_frame(
+    spark: SparkSession, root: str, raw_dir: str | None = None, load_ts: datetime | None = None
+) -> DataFrame:
+    """Append a wide multi-symbol download to the raw table, one JSON payload per symbol.
+
+    Rows are appended to `raw_dir`, a new folder under the checkpoint root
+    unless given; returns the rows written.
+    """
+    raw_dir = raw_dir or new_folder(spark, "raw")
+    landed = store.materialize(X.land_wide_frame(read_table(spark, root, "wide_frames"), load_ts), "wide")
+    store.append(landed, raw_dir)
+    return landed
+
+
 def land_from_provider(
     spark: SparkSession,
     universe: DataFrame,
     fetch,
     raw_path: str,
     period: str = DEFAULT_PERIOD,
-    load_ts: datetime = RUN_LOAD_TS,
+    load_ts: datetime | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Fetch every listed symbol through a live provider function and land raw rows.
@@ -305,8 +320,8 @@ def daily_run_from_provider(
     target_path: str,
     as_of: date,
     probe_symbol: str,
-    load_ts: datetime = RUN_LOAD_TS,
-    inserted_at: datetime = RUN_INSERTED_AT,
+    load_ts: datetime | None = None,
+    inserted_at: datetime | None = None,
 ) -> DataFrame:
     """The scheduled run against a live provider: probe, fetch and land, curate, append.
 

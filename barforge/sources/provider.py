@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barforge.functions.dates import run_time
 from barforge.operators.extract import no_data_error
 from barforge.functions.payload import bar_struct, encode_bars, error_envelope, sorted_bars
 from barforge.schemas import BAR_COLUMNS, DAILY_INTERVAL
@@ -38,12 +39,29 @@ FETCHED_SCHEMA = T.StructType(
 )
 
 
+def _typed(symbol: str, bars: pd.DataFrame | None) -> pd.DataFrame | None:
+    """A provider's answer as rows of the fetched schema; raises if it doesn't fit."""
+    if bars is None or len(bars) == 0:
+        return None
+    missing = [c for c in BAR_COLUMNS[1:] if c not in bars.columns]
+    if missing:
+        raise ValueError(f"the answer for {symbol} lacks {', '.join(missing)}")
+    out = bars[BAR_COLUMNS[1:]].copy()
+    out.insert(0, "ticker", symbol)
+    out["Date"] = pd.to_datetime(out["Date"]).dt.date
+    prices = [c for c in BAR_COLUMNS[1:] if c not in ("Date", "Volume")]
+    out[prices] = out[prices].astype("float64")
+    out["Volume"] = out["Volume"].astype("Int64")
+    out["error"] = None
+    return out
+
+
 def _caller(fetch: Fetch, period: str, interval: str):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for symbol in batch["symbol"]:
                 try:
-                    bars = fetch(symbol, period, interval)
+                    out = _typed(symbol, fetch(symbol, period, interval))
                 except Exception as exc:
                     # A failing symbol becomes an error row; the task goes on.
                     row = {c: pd.Series([None], dtype=object) for c in FETCHED_SCHEMA.fieldNames()}
@@ -51,14 +69,8 @@ def _caller(fetch: Fetch, period: str, interval: str):
                     row["error"] = pd.Series([str(exc)])
                     yield pd.DataFrame(row)
                     continue
-                if bars is None or len(bars) == 0:
-                    continue
-                out = bars.reindex(columns=BAR_COLUMNS[1:]).copy()
-                out.insert(0, "ticker", symbol)
-                out["Date"] = pd.to_datetime(out["Date"]).dt.date
-                out["Volume"] = out["Volume"].astype("Int64")
-                out["error"] = None
-                yield out
+                if out is not None:
+                    yield out
 
     return call
 
@@ -101,5 +113,5 @@ def land_fetched(symbols: DataFrame, fetched: DataFrame, period: str, load_ts) -
         F.col("symbol").alias("ticker"),
         F.lit(period).alias("request_period"),
         F.lit(DAILY_INTERVAL).alias("request_interval"),
-        F.lit(load_ts).cast("timestamp").alias("load_timestamp"),
+        run_time(load_ts).alias("load_timestamp"),
     )

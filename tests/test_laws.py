@@ -51,7 +51,7 @@ def test_pack_by_year_returns_latest_bars_once(spark, sf01):
 
 
 def test_land_wide_frame_matches_flatten(spark, sf01):
-    landed = extraction.land_wide_frame(spark, sf01)
+    landed = loads.land_wide_frame(spark, sf01)
     flat = extraction.flatten_wide_frame(spark, sf01)
     cols = ["ticker", "Date", *VALUES]
     got = decoded(landed.where(F.col("data").startswith("[")), ["ticker"])
@@ -138,7 +138,7 @@ def test_rebuild_is_split_by_year(spark, sf01):
     assert out.count() == curation.curate_prices(spark, sf01).count()
     one = spark.read.parquet(folder).where("year = 2025")
     assert one.count() == out.where(F.year("Date") == 2025).count()
-    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString() or True
+    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
 
 
 def test_append_raw_partitioned_doubles_on_second_append(spark, sf01):

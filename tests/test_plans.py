@@ -19,7 +19,7 @@ def physical_plan(df) -> str:
 
 def test_flagship_parses_once_without_python(spark, sf01):
     plan = physical_plan(curation.curate_prices(spark, sf01))
-    assert plan.count("from_json(") == 1
+    assert plan.count("Generate ") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     assert len([e for e in exchanges if "hashpartitioning" in e]) == 1
