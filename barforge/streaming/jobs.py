@@ -46,19 +46,22 @@ def incremental_load_stream(
     A batch keeps one bar per key, drops keys the target already holds (only
     target keys within the batch's date range are read), and appends the
     rest stamped with the batch time. Each batch first logs its rows under
-    `appended_path` (one folder per batch), then appends to the target only
-    keys it still lacks; a replayed batch reuses its log, so restarts never
-    write a key twice. The log, all rows the stream appended, is returned.
+    `appended_path` (one folder per batch), marks the log as complete, then
+    appends to the target only keys it still lacks. A replayed batch reuses a
+    complete log and writes a half-written one anew, so restarts neither write
+    a key twice nor lose one. The log, all rows the stream appended, is returned.
     """
     bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch_dir = f"{appended_path}/batch_id={batch_id}"
+        marker = f"{appended_path}/_complete/batch_id={batch_id}"
         # A replayed batch reuses the rows it already logged, so the log and
         # the target get the same rows whichever step a failure interrupted.
-        logged = read_if_exists(s, batch_dir, CURATED_SCHEMA)
-        if logged is None or logged.isEmpty():
+        # Without the marker, nothing has reached the target yet.
+        done = read_if_exists(s, marker)
+        if done is None or done.isEmpty():
             latest = store.materialize(keep_latest(batch), f"stream-latest-{batch_id}")
             low, high = latest.agg(F.min("Date"), F.max("Date")).first()
             if low is None:
@@ -70,8 +73,12 @@ def incremental_load_stream(
             )
             fresh = new_keys(latest, target).withColumn("Inserted_At", F.current_timestamp())
             fresh.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(batch_dir)
-            logged = s.read.schema(CURATED_SCHEMA).parquet(batch_dir)
-        target = s.read.schema(CURATED_SCHEMA).parquet(target_path)
+            s.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
+        logged = s.read.schema(CURATED_SCHEMA).parquet(batch_dir)
+        low, high = logged.agg(F.min("Date"), F.max("Date")).first()
+        target = s.read.schema(CURATED_SCHEMA).parquet(target_path).where(
+            F.col("Date").between(F.lit(low), F.lit(high))
+        )
         missing = new_keys(logged, target)
         if not missing.isEmpty():
             store.append(store.materialize(missing, f"stream-batch-{batch_id}"), target_path)
@@ -206,17 +213,19 @@ def stream_watermarked_curation(
     checkpoint: str,
     lateness: str = "3 days",
     buckets: int = 64,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Curate raw loads as a stream with bounded state.
 
     Bars are grouped per key and load day under a watermark on the load
     time, so a key's state is dropped once the watermark passes its day and
-    loads later than `lateness` are ignored. Each finished (key, day) result
-    is merged into the target, where the latest load wins. The target is
+    loads later than `lateness` are ignored. Each (key, day) result that a
+    batch changes is merged into the target at once, where the latest load
+    wins, so loads that are on time never wait for the watermark. The target is
     split into `buckets` folders by a hash of Symbol, and a batch rewrites
     only the buckets it touched.
     """
-    bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA)).where(F.col("Load_Timestamp").isNotNull())
+    bars = clean_bars(read_stream(spark, raw_dir, RAW_SCHEMA, max_files)).where(F.col("Load_Timestamp").isNotNull())
     per_day = (
         bars.withWatermark("Load_Timestamp", lateness)
         .groupBy(*CURATED_KEY, F.window("Load_Timestamp", "1 day"))
@@ -241,7 +250,7 @@ def stream_watermarked_curation(
             .mode("overwrite").partitionBy("bucket").parquet(target_path)
         )
 
-    _run(per_day.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
+    _run(per_day.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return spark.read.parquet(target_path).select(*CURATED_COLUMNS)
 
 

@@ -311,16 +311,30 @@ def test_encoded_payloads_use_bare_non_numbers(spark):
     assert math.isnan(bar["Open"]) and bar["Close"] == float("inf") and bar["Adj Close"] is None
 
 
-def test_watermarked_curation_keeps_one_latest_bar_per_key(spark, sf01):
+def test_watermarked_curation_equals_the_batch_if_no_load_is_late(spark, sf01):
     raw_dir = new_folder(spark, "rawdir")
-    read_raw(spark, table_path(sf01, "raw_loads")).repartition(4).write.parquet(raw_dir)
-    out = streams.stream_watermarked_curation(spark, raw_dir, new_folder(spark, "t"), new_folder(spark, "ck"))
-    n = out.count()
-    assert n == out.select("Symbol", "Date").distinct().count()
-    batch = curation.curate_prices(spark, sf01)
-    # Late loads may be dropped, so the stream holds at most the batch keys.
-    assert out.select("Symbol", "Date").exceptAll(batch.select("Symbol", "Date")).count() == 0
-    assert n <= batch.count()
+    raw = read_raw(spark, table_path(sf01, "raw_loads")).where("load_timestamp is not null")
+    raw.repartition(4).write.parquet(raw_dir)
+    out = streams.stream_watermarked_curation(
+        spark, raw_dir, new_folder(spark, "t"), new_folder(spark, "ck"), lateness="4000 days", max_files=2
+    )
+    cols = ["Symbol", "Date", *VALUES, "Load_Timestamp"]
+    expected = rows_of(curate.keep_latest(curate.clean_bars(raw)), cols)
+    assert expected and rows_of(out, cols) == expected
+
+
+def test_half_written_batch_log_loses_no_bar(spark, sf01):
+    raw_dir, target, log = (new_folder(spark, n) for n in ("rawdir", "t", "log"))
+    raw = read_raw(spark, table_path(sf01, "raw_loads"))
+    raw.write.parquet(raw_dir)
+    bars = curate.keep_latest(curate.clean_bars(raw)).withColumn("Inserted_At", F.current_timestamp())
+    bars = bars.select(*CURATED_SCHEMA.names)
+    bars.limit(0).write.parquet(target)
+    bars.where("hash(Date) % 2 = 0").write.parquet(f"{log}/batch_id=0")
+    logged = streams.incremental_load_stream(spark, raw_dir, target, new_folder(spark, "ck"), log)
+    expected = rows_of(bars, ["Symbol", "Date", *VALUES])
+    assert rows_of(logged, ["Symbol", "Date", *VALUES]) == expected
+    assert rows_of(spark.read.parquet(target), ["Symbol", "Date", *VALUES]) == expected
 
 
 def test_stream_restarts_do_not_count_twice(spark, sf01):
