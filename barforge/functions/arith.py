@@ -22,6 +22,12 @@ def ieee_divide(a: Column, b: Column) -> Column:
     return F.when(b == 0, zero_result).otherwise(a / b)
 
 
+def relative_change(new: Column, old: Column) -> Column:
+    """new / old - 1, null unless both are finite and old isn't zero."""
+    finite = (F.abs(new) < INF) & (F.abs(old) < INF)
+    return F.when(finite, safe_divide(new, old) - 1)
+
+
 def safe_divide(a: Column, b: Column) -> Column:
     """a / b, null when b is zero or either side is null."""
     return F.when(b != 0, a / b)

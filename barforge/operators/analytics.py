@@ -325,3 +325,85 @@ def gap_refetch_requests(gaps: DataFrame, as_of: date | str, periods: Sequence[s
 def _period_days(parsed: tuple[int, str]) -> int:
     n, unit = parsed
     return n * {"y": 366, "mo": 31, "d": 1}[unit]
+
+
+def symbol_dashboard(symbols: DataFrame, bars: DataFrame, as_of: date | str) -> DataFrame:
+    """Every listed symbol's latest price, recent changes, one-year range and usual volume.
+
+    Bars count up to `as_of` if their Close is finite and above 0. Changes are
+    against the bar before the latest one, and against the last bar a calendar
+    month and a year earlier. A symbol without bars has nulls.
+    """
+    usable = bars.where((F.col("Date") <= as_date(as_of)) & (F.col("Close") > 0) & (F.col("Close") < float("inf")))
+    latest_first = Window.partitionBy("Symbol").orderBy(F.desc("Date"))
+    ranked = usable.select(
+        "Symbol", "Date", "Close", "Volume",
+        F.row_number().over(latest_first).alias("n"),
+        F.first("Date").over(latest_first).alias("price_date"),
+    )
+    month_before, year_before = (F.add_months("price_date", -months) for months in (1, 12))
+
+    def last_close(when):
+        return F.max_by("Close", F.when(when, F.col("Date")))
+
+    in_year = F.when(F.col("Date") > year_before, F.col("Close"))
+    numbers = ranked.groupBy(F.col("Symbol").alias("symbol")).agg(
+        F.max("Date").alias("price_date"),
+        F.max_by("Close", "Date").alias("close"),
+        *[
+            (F.max_by("Close", "Date") / last_close(when) - 1).alias(name)
+            for name, when in (
+                ("change_1d", F.col("n") == 2),
+                ("change_1mo", F.col("Date") <= month_before),
+                ("change_1y", F.col("Date") <= year_before),
+            )
+        ],
+        F.max(in_year).alias("high_1y"),
+        F.min(in_year).alias("low_1y"),
+        F.avg(F.when(F.col("n") <= 20, F.col("Volume"))).alias("avg_volume_20"),
+    )
+    return symbols.join(numbers, "symbol", "left")
+
+
+def momentum_backtest(bars: DataFrame, parts: int = 10) -> DataFrame:
+    """Monthly returns of holding the past year's strongest symbols, against holding all.
+
+    A symbol's price in a month is its last Adj_Close there. For each month,
+    symbols with a price in the month before and twelve months before that are
+    ranked by the ratio of the two, and the first of `parts` equal parts is held.
+    A symbol without a price in the month returns 0. Rows per month are one per
+    symbol, and growth runs over months, so no window grows with the bars.
+    """
+    usable = bars.where(F.col("Symbol").isNotNull() & (F.col("Adj_Close") > 0) & (F.col("Adj_Close") < float("inf")))
+    prices = usable.groupBy("Symbol", F.trunc("Date", "month").alias("month")).agg(
+        F.max_by("Adj_Close", "Date").alias("price")
+    )
+    by_month = Window.partitionBy("Symbol").orderBy(F.year("month") * 12 + F.month("month"))
+
+    def price_after(months: int):
+        return F.max("price").over(by_month.rangeBetween(months, months))
+
+    candidates = prices.select(
+        "Symbol",
+        F.add_months("month", 1).alias("month_start"),
+        (F.col("price") / price_after(-12)).alias("signal"),
+        F.coalesce(price_after(1) / F.col("price") - 1, F.lit(0.0)).alias("ret"),
+    ).where(F.col("signal").isNotNull())
+    month = Window.partitionBy("month_start")
+    held = F.expr(f"(n_candidates + {parts - 1}) div {parts}")
+    monthly = (
+        candidates.join(prices.select(F.col("month").alias("month_start")).distinct(), "month_start", "left_semi")
+        .withColumn("place", F.row_number().over(month.orderBy(F.desc("signal"), "Symbol")))
+        .withColumn("n_candidates", F.count(F.lit(1)).over(month))
+        .groupBy("month_start", "n_candidates", held.alias("n_held"))
+        .agg(
+            F.avg(F.when(F.col("place") <= held, F.col("ret"))).alias("strategy_ret"),
+            F.avg("ret").alias("market_ret"),
+        )
+    )
+    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        "*",
+        F.product(1 + F.col("strategy_ret")).over(so_far).alias("strategy_growth"),
+        F.product(1 + F.col("market_ret")).over(so_far).alias("market_growth"),
+    )

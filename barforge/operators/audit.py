@@ -147,37 +147,34 @@ def loads_per_day(raw: DataFrame) -> DataFrame:
 def load_audit(raw: DataFrame) -> DataFrame:
     """Per ticker: raw rows, parsed bars, clean bars, curated rows, envelopes, date span.
 
-    Each payload is parsed once. A ticker's curated rows are its distinct
-    dates with a clean bar, so no ranking is needed: bars are first counted
+    One pass over the payloads: a load is counted at its first bar, or at the
+    one row it gives without bars. A ticker's curated rows are its distinct
+    dates with a clean bar, so no ranking is needed: rows are first counted
     per (ticker, Date, clean) with map-side partial aggregation, which folds
     any number of copies, and then rolled up per ticker.
     """
-    per_raw = raw.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(is_envelope(F.col("data")), 1)).alias("envelopes"),
-    )
-    clean = F.coalesce(F.col("request_interval") == DAILY_INTERVAL, F.lit(False)) & is_complete()
+    is_bar = F.col("position").isNotNull()
+    is_load = F.coalesce(F.col("position") == 0, F.lit(True))
+    clean = is_bar & F.coalesce(F.col("request_interval") == DAILY_INTERVAL, F.lit(False)) & is_complete()
     per_key = (
-        explode_payloads(raw)
-        .select("ticker", "Date", clean.alias("clean"))
+        explode_payloads(raw.withColumn("envelope", is_envelope(F.col("data"))), ["envelope"], outer=True)
+        .select("ticker", "Date", clean.alias("clean"), is_bar.alias("bar"), is_load.alias("load"), "envelope")
         .groupBy("ticker", "Date", "clean")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.count_if("bar").alias("bars"),
+            F.count_if("load").alias("loads"),
+            F.count_if(F.col("load") & F.col("envelope")).alias("envelopes"),
+        )
     )
-    per_bar = per_key.groupBy("ticker").agg(
-        F.sum("n").cast("long").alias("parsed_bars"),
-        F.sum(F.when(F.col("clean"), F.col("n")).otherwise(0)).cast("long").alias("clean_bars"),
-        F.count(F.when(F.col("clean"), 1)).alias("curated_rows"),
+    return per_key.groupBy("ticker").agg(
+        F.sum("loads").alias("raw_rows"),
+        F.sum("bars").alias("parsed_bars"),
+        F.sum(F.when(F.col("clean"), F.col("bars")).otherwise(0)).alias("clean_bars"),
+        F.count_if("clean").alias("curated_rows"),
+        F.sum("envelopes").alias("envelopes"),
         F.min(F.when(F.col("clean"), F.col("Date"))).alias("first_date"),
         F.max(F.when(F.col("clean"), F.col("Date"))).alias("last_date"),
     )
-    joined = per_raw.join(per_bar, per_raw["ticker"].eqNullSafe(per_bar["ticker"]), "left")
-    return joined.select(
-        per_raw["ticker"], "raw_rows",
-        F.coalesce("parsed_bars", F.lit(0)).alias("parsed_bars"),
-        F.coalesce("clean_bars", F.lit(0)).alias("clean_bars"),
-        F.coalesce("curated_rows", F.lit(0)).alias("curated_rows"),
-        "envelopes", "first_date", "last_date",
-    )
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:
@@ -219,8 +216,12 @@ def repeated_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def validate_raw(raw: DataFrame) -> DataFrame:
-    """Raw rows that break the load contract, with sorted issue codes."""
-    flagged = repeated_rows(raw.select(*RAW_COLUMNS), RAW_COLUMNS)
+    """Raw rows that break the load contract, with sorted issue codes.
+
+    Copies are found by a digest of the payload, so payloads are no keys.
+    """
+    keyed = raw.select(*RAW_COLUMNS, F.sha2("data", 256).alias("_digest"))
+    flagged = repeated_rows(keyed, ["_digest", *(c for c in RAW_COLUMNS if c != "data")])
     t = F.col("ticker")
     checks = [
         ("null_ticker", t.isNull()),

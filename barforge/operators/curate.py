@@ -36,18 +36,19 @@ EXPLODED_COLUMNS = [
 ]
 
 
-def explode_payloads(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def explode_payloads(raw: DataFrame, keep: Sequence[str] = (), outer: bool = False) -> DataFrame:
     """One row per bar element of every raw row, typed but not cleaned.
 
-    A null element of the array gives a row of null fields; a payload that
-    holds no bar array gives no row. `position` is the 0-based element index,
+    A null element of the array gives a row of null fields; a payload without
+    bars gives no row, or with `outer` one whose `position` is null. `position` is the 0-based element index,
     `date_text` the Date field as landed and `Date` it parsed as a real
     `yyyy-MM-dd` date (null otherwise). Columns in `keep` are carried along.
     """
     extra = [c for c in keep if c not in ("ticker", "request_interval", "load_timestamp")]
+    explode = F.posexplode_outer if outer else F.posexplode
     exploded = raw.select(
         "ticker", "request_interval", "load_timestamp", *extra,
-        F.posexplode(parse_bars("data")).alias("position", "bar"),
+        explode(parse_bars("data")).alias("position", "bar"),
     )
     return exploded.select(
         "ticker", "request_interval", "load_timestamp",

@@ -14,10 +14,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.functions.arith import safe_divide
+from barforge.functions.arith import relative_change, safe_divide
 from barforge.functions.compare import differing, same
 from barforge.operators.curate import first_by, latest_first
-from barforge.schemas import CURATED_KEY, VALUE_COLUMNS
+from barforge.schemas import CURATED_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 
 def _values() -> Column:
@@ -45,8 +45,8 @@ def restatements(clean: DataFrame) -> DataFrame:
     """(Symbol, Date) keys whose values differ between loads, with what changed.
 
     Distinct versions and loads are counted as value changes along two sort
-    orders of the same (Symbol, Date) partitioning, so the whole report needs
-    one shuffle and no row is duplicated for distinct counting.
+    orders of the same (Symbol, Date) partitioning. So after the shuffle that
+    folds copies there is one more, and no row is duplicated for distinct counting.
     """
     clean = distinct_versions(clean)
     by_values = Window.partitionBy(*CURATED_KEY).orderBy(*VALUE_COLUMNS)
@@ -212,6 +212,45 @@ def split_events(
     )
 
 
+def split_adjusted(bars: DataFrame, events: DataFrame) -> DataFrame:
+    """Bars on today's share basis: prices divided and volumes multiplied by later splits.
+
+    A bar is on the old basis of a split if it was loaded before the load that
+    restated prices; one without a load time counts as oldest. Bars that a later
+    load restated are not rescaled for that split again. `factor` is the product
+    of the ratios. A symbol's few splits are joined as one row.
+    """
+    splits = events.groupBy("Symbol").agg(
+        F.sort_array(F.collect_list(F.struct("previous_load", "split_ratio"))).alias("splits")
+    )
+    later = F.filter("splits", lambda s: F.coalesce(s["previous_load"] >= F.col("Load_Timestamp"), F.lit(True)))
+    product = F.aggregate(later, F.lit(1.0), lambda factor, s: factor * s["split_ratio"])
+    factored = bars.join(splits, "Symbol", "left").withColumn("factor", F.coalesce(product, F.lit(1.0)))
+    return factored.select(
+        *CURATED_KEY,
+        *[safe_divide(F.col(c), F.col("factor")).alias(c) for c in (*PRICE_COLUMNS, "Adj_Close")],
+        (F.col("Volume") * F.col("factor")).alias("Volume"),
+        "factor",
+    )
+
+
+def restatement_summary(versions: DataFrame) -> DataFrame:
+    """Per symbol and restating load, how many bars of `version_history` it changed, and by how much.
+
+    A dividend re-adjustment moves the median of Adj_Close and leaves that of Close at 0.
+    """
+    order = Window.partitionBy(*CURATED_KEY).orderBy("version")
+    changes = versions.select(
+        "Symbol", "version", F.col("valid_from").alias("load_timestamp"),
+        *[relative_change(F.col(c), F.lag(c).over(order)).alias(c) for c in ("Close", "Adj_Close")],
+    ).where(F.col("version") > 1)
+    return changes.groupBy("Symbol", "load_timestamp").agg(
+        F.count(F.lit(1)).alias("changed_bars"),
+        F.median("Close").alias("close_change"),
+        F.median("Adj_Close").alias("adj_change"),
+    )
+
+
 def load_latency(clean: DataFrame) -> DataFrame:
     """How quickly new trading days reach the raw table, per symbol.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barforge.operators import audit as U
 from barforge.operators import history as H
 from barforge.operators import sketches as S
-from barforge.operators.curate import clean_bars, curate_prices, keep_latest
+from barforge.operators.curate import clean_bars, curate_prices
 from barforge.operators.extract import active_symbols, require_rows
 from barforge.plans.curation import CURATED_BARS_SQL, EXPLODED_BARS_SQL, raw_loads
 from barforge.plans.defaults import RUN_INSERTED_AT
@@ -38,8 +38,8 @@ def split_rejects(spark: SparkSession, root: str, rejects_path: str | None = Non
     as a separate table at `rejects_path` (a new scratch folder when
     omitted), and their count is logged.
     """
-    raw = require_rows(raw_loads(spark, root), "raw rows in the batch")
-    flagged = store.materialize(U.split_rejects(raw), "split")
+    require_rows(read_raw_table(spark, root), "raw rows in the batch")
+    flagged = store.materialize(U.split_rejects(raw_loads(spark, root)), "split")
     rejected = store.write_new(flagged.where("rejected"), rejects_path, "rejected-raw")
     log.info("raw rows rejected: %d", rejected.count())
     return flagged
@@ -105,7 +105,7 @@ def universe_without_data(spark: SparkSession, root: str) -> DataFrame:
     """Active symbols without any clean curated bar, with what their loads said."""
     raw = raw_loads(spark, root)
     symbols = active_symbols(read_table(spark, root, "symbol_universe"))
-    return U.universe_without_data(symbols, raw, keep_latest(clean_bars(raw)))
+    return U.universe_without_data(symbols, raw, clean_bars(raw).select("Symbol").distinct())
 
 
 def bar_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +236,11 @@ def split_events(spark: SparkSession, root: str) -> DataFrame:
     return H.split_events(clean_bars(raw_loads(spark, root)))
 
 
+def restatement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and restating load, how many bars it changed and by how much."""
+    return H.restatement_summary(H.version_history(clean_bars(raw_loads(spark, root))))
+
+
 # DuckDB's isnan() can report false for NaN read straight from a Parquet
 # column, so the provider statements below test NaN through its text form.
 
@@ -379,3 +384,13 @@ SELECT "Symbol", count(*) AS new_bars, CAST(min(days) AS INTEGER) AS min_days,
   CAST(max(days) AS INTEGER) AS max_days, avg(days) AS avg_days,
   count(*) FILTER (WHERE days <= 1) / count(*) AS within_1d
 FROM fresh GROUP BY 1"""
+
+RESTATEMENT_SUMMARY_SQL = f"""WITH versions AS ({BAR_VERSION_HISTORY_SQL}),
+changes AS (SELECT *, lag("Close") OVER w AS old_close, lag("Adj_Close") OVER w AS old_adj FROM versions
+            WINDOW w AS (PARTITION BY "Symbol", "Date" ORDER BY version))
+SELECT "Symbol", valid_from AS load_timestamp, count(*) AS changed_bars,
+  median(CASE WHEN isfinite("Close") AND isfinite(old_close) AND old_close <> 0
+              THEN "Close" / old_close - 1 END) AS close_change,
+  median(CASE WHEN isfinite("Adj_Close") AND isfinite(old_adj) AND old_adj <> 0
+              THEN "Adj_Close" / old_adj - 1 END) AS adj_change
+FROM changes WHERE version > 1 GROUP BY 1, 2"""

@@ -54,6 +54,7 @@ CASES = [
     (reports, "provider_vs_raw_diff"),
     (extraction, "flatten_wide_frame"),
     (reports, "load_latency_report"),
+    (reports, "restatement_summary"),
 ]
 
 
