@@ -71,7 +71,8 @@ URL_RULES = [
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every page by the URL rules."""
-    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    listed = [F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*listed)))
     return url_filter.judge_pages(read_table(spark, root, "pages"), rules)
 
 
