@@ -3,8 +3,9 @@
 Two documents link when their shingle sets have a Jaccard similarity of 0.75 or
 more. Such sets share a shingle among the rarest quarter of each, so documents
 are joined on these prefixes only, rare shingles first. Lengths and positions
-of a shared shingle bound what two sets can have in common, and a cut through
-both sets bounds it again before they are compared in full, once per pair.
+of a shared shingle bound what two sets can have in common. Cuts through both
+sets at the same places bound it again, as no shingle is shared across a cut.
+Only the pairs that are left are compared in full, once each.
 
 Copies are folded into one set first. Groups of near copies need no comparison
 of all pairs: every document that shares a shingle is compared with the one
@@ -36,17 +37,33 @@ LENGTHS_ALLOW = "4 * least(n1, n2) >= 3 * greatest(n1, n2)"
 PLACES_ALLOW = "7 * least(n1 - p1, n2 - p2) >= 3 * (n1 + n2)"
 
 
+def _cut(shingles: np.ndarray) -> bytes:
+    """How many of a document's shingles lie in each of equal parts of the hash range.
+
+    There are about two in a part, so one byte holds their number.
+    """
+    bits = max(1, (len(shingles) // 2).bit_length())
+    return np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def _most_common(a: bytes, b: bytes) -> int:
+    """How many shingles two documents can share at most, by the numbers in their parts."""
+    parts = min(len(a), len(b))
+    x, y = (np.frombuffer(c, np.uint8).reshape(parts, -1).sum(1, dtype=np.int64) for c in (a, b))
+    return int(np.minimum(x, y).sum())
+
+
 def _texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(name).cast(pa.binary()).to_pylist()]
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a 128-bit signature (s1, s2) of each document's shingle set.
+    """doc_id, n_shingles, a 128-bit signature (s1, s2) and the cuts of each document's shingle set.
 
     After these rows, every task adds how many shingles it met by counter
     (``counter``, ``met``), so that one pass over the texts gives both.
     """
-    names = ["doc_id", "n_shingles", "s1", "s2", "counter", "met"]
+    names = ["doc_id", "n_shingles", "s1", "s2", "cuts", "counter", "met"]
 
     def rows(batches):
         counts, doc_id = np.zeros(COUNTERS, np.int64), None
@@ -58,19 +75,20 @@ def describe(docs: DataFrame) -> DataFrame:
             sums = [(x.sum(dtype=np.uint64), mix(x).sum(dtype=np.uint64)) for x in found]
             signature = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             columns = [pa.array(map(len, found), pa.int64()), *map(pa.array, signature.T.copy())]
+            columns.append(pa.array(map(_cut, found), pa.binary()))
             none = pa.nulls(len(batch), pa.int64())
             yield pa.RecordBatch.from_arrays([doc_id, *columns, none, none], names=names)
         met = np.flatnonzero(counts)
         if len(met):
             none = pa.nulls(len(met), pa.int64())
             ids = pa.nulls(len(met), doc_id.type)
-            columns = [ids, none, none, none, pa.array(met), pa.array(counts[met])]
+            columns = [ids, none, none, none, pa.nulls(len(met), pa.binary()), pa.array(met), pa.array(counts[met])]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.select("doc_id", "text").mapInArrow(
         rows,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()},"
-        " n_shingles long, s1 long, s2 long, counter long, met long",
+        " n_shingles long, s1 long, s2 long, cuts binary, counter long, met long",
     )
 
 
@@ -129,32 +147,42 @@ def _share(batches):
         first = rows.slice(int(begins[-1]), 1)
 
 
+def _may_link(batches):
+    """The pairs that can link by the cuts through their shingle sets."""
+    for batch in batches:
+        sides = zip(*(batch.column(c).to_pylist() for c in ("cuts_a", "cuts_b", "n_shingles_a", "n_shingles_b")))
+        possible = [7 * _most_common(a, b) >= 3 * (n1 + n2) for a, b, n1, n2 in sides]
+        yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+
 def _compare(batches):
     """The pairs whose shingle sets link."""
     for batch in batches:
         linked = []
         for x, y in zip(shingle_sets(_texts(batch, "text_a")), shingle_sets(_texts(batch, "text_b"))):
-            both, half = len(x) + len(y), len(x) // 2
-            # What lies on either side of a cut through both sets can't be shared across it.
-            cut = int(np.searchsorted(y, x[half])) if len(x) else 0
-            most = min(half, cut) + min(len(x) - half, len(y) - cut)
-            if 7 * most < 3 * both or not both:
-                linked.append(False)
-                continue
             common = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * common >= 75 * (both - common))
+            linked.append(common > 0 and 100 * common >= 75 * (len(x) + len(y) - common))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of document ids that link."""
-    pairs = materialize(pairs.distinct(), "pairs")
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the columns of both documents, named with _a and _b."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Most documents are in no pair; the filter spares their texts the shuffle.
-    possible = keep_possible(docs.select("doc_id", "text"), ids, "doc_id")
-    texts = materialize(possible.join(ids, "doc_id", "left_semi"), "texts")
+    # Most documents are in no pair; the filter spares them the shuffle.
+    rows = materialize(keep_possible(rows, ids, "doc_id"), "sides")
+    for side in ("a", "b"):
+        names = [side if c == "doc_id" else f"{c}_{side}" for c in rows.columns]
+        pairs = pairs.join(rows.toDF(*names), side)
+    return pairs
+
+
+def verify(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of document ids that link; ``members`` has the documents' cuts."""
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    pairs = materialize(pairs.distinct(), "pairs")
+    cut = _with_both(pairs, members.select("doc_id", "n_shingles", "cuts"))
+    possible = materialize(cut.mapInArrow(_may_link, f"a {doc_id}, b {doc_id}").distinct(), "possible")
+    both = _with_both(possible, docs.select("doc_id", "text"))
     return materialize(both.mapInArrow(_compare, f"a {doc_id}, b {doc_id}"), "links")
 
 
@@ -177,7 +205,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     rarity = np.empty(COUNTERS, np.int64)
     rarity[np.argsort(counts, kind="stable")] = np.arange(COUNTERS)
 
-    members = described.filter("counter is null").select("doc_id", "n_shingles", "s1", "s2")
+    members = described.filter("counter is null").drop("counter", "met")
     sets = (
         members.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("s1", "s2").agg(F.min("doc_id").alias("set_id"))
@@ -196,7 +224,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         "shared",
     ).filter("doc_id <> first_id")
     near_first = shared.withColumnsRenamed({"p": "p2", "n": "n2"}).filter(LENGTHS_ALLOW).filter(PLACES_ALLOW)
-    links = verify(near_first.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")), docs)
+    links = verify(near_first.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")), docs, members)
     groups = connected_components(links)
 
     grouped = shared.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
@@ -209,7 +237,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         .join(grouped.toDF("token", "p2", "n2", "b", "c2"), "token")
         .filter("c1 < c2").filter(LENGTHS_ALLOW).filter(PLACES_ALLOW)
     )
-    more = verify(others.select("a", "b"), docs)
+    more = verify(others.select("a", "b"), docs, members)
     groups = connected_components(links.union(more)).toDF("set_id", "component")
     return (
         members.join(sets, ["s1", "s2"], "left")

@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from barforge.llm import jaccard_join
 from barforge.llm.components import connected_components
 from barforge.llm.jaccard_join import link_near_copies
 
@@ -72,3 +74,13 @@ def test_components_of_long_paths(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {n: root for n, root in roots(names, links).items() if n != root}
     assert {r["node"]: r["component"] for r in found if r["node"] != r["component"]} == expected
+
+
+def test_cuts_never_rule_out_a_link():
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 5, 31, 400, 5_000):
+        for shared in (0.5, 0.86, 1.0):
+            both = draw.integers(0, 1 << 64, max(1, int(size * shared)), np.uint64)
+            sets = [np.unique(np.r_[both, draw.integers(0, 1 << 64, size - len(both) + k, np.uint64)]) for k in (0, size // 9)]
+            most = jaccard_join._most_common(*map(jaccard_join._cut, sets))
+            assert len(np.intersect1d(*sets)) <= most <= min(map(len, sets))
