@@ -1,11 +1,13 @@
-"""Drop lines that follow a template which recurs across documents.
-
-Lines are sorted into a tree of fixed depth, as log parsers do: first by their
-number of tokens, then by their leading tokens. Tokens with digits are variable
-fields from the start. In longer lines one further field may vary, wherever it
-is: the line is cut into quarters, and it belongs to four templates, each of
-which leaves one quarter open. A template that occurs in several documents is
-boilerplate or a copied passage; the first document keeps its line.
+"""Drop passages that follow a template which recurs across documents.
+
+Lines are cut into pieces, at the ends of sentences where there are any, so that
+a copied passage is found inside other lines and between edits. Pieces are sorted into a tree of fixed depth, as
+log parsers do: first by their number of words, then by the words themselves.
+Words with digits are variable fields from the start. In longer pieces a few
+adjacent words may vary too, wherever they are: the piece is cut into quarters,
+and it belongs to four templates, each of which leaves one quarter open. A
+template that occurs in several documents is boilerplate or a copied passage; the
+first document keeps it.
 """
 
 from __future__ import annotations
@@ -15,59 +17,90 @@ from pyspark.sql import functions as F
 
 from barforge.sources.store import materialize
 
-#: Shorter lines recur by chance and stay.
-LEAST_TOKENS = 4
-#: Lines from this length on may vary in one quarter.
+#: Shorter pieces recur by chance and stay.
+LEAST_WORDS = 4
+#: Pieces from this length on may vary in one quarter.
 OPEN_FROM = 12
-LEADING_TOKENS = 2
 
 LINE_BREAK = "\n"
+#: Characters of scripts without spaces between words: three of them count as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[!-\u0DFF]++|[{UNSPACED}]{{1,3}}+|[^\s!-\u0DFF{UNSPACED}]++)"
+FIELD = r"[!-/:-\u0DFF]*+\d[!-\u0DFF]*+"
+
+#: A line's next piece: eight words, and more up to the end of a sentence. From the
+#: fourteenth word on, a clause or certain last letters end it as well. So borders depend
+#: on the words around them, and copies have the same ones. Fewer than eight last words join it.
+_NEXT, _SENTENCE, _CLAUSE = rf"(?:{WORD}\s*+)", r"(?<![.!?]\s|[。！？])", r"(?<![,;:aglrty]\s|[，、；：])"
+PIECE = (
+    rf"\s*+{_NEXT}{{1,8}}+(?:{_SENTENCE}{_NEXT}){{0,5}}+(?:{_SENTENCE}{_CLAUSE}{_NEXT}){{0,3}}+(?:{_NEXT}{{1,7}}+$)?+|\s++"
+)
+
+
+def _pieces(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))
+
 
+def _place(line: Column, piece: Column) -> Column:
+    """The place of a piece in its document as one number."""
+    return F.shiftleft(line.cast("long"), 32) + piece
 
-def _templates(tokens: str) -> Column:
-    """The hashes of a line's templates."""
-    count, leading = F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)
+
+def _templates(words: str) -> Column:
+    """The hashes of a piece's templates."""
+    count = F.size(words)
     quarter = F.ceil(count / 4).cast("int")
-    parts = [F.xxhash64(F.slice(F.col(tokens), quarter * k + 1, quarter)) for k in range(4)]
+    parts = [F.xxhash64(F.slice(F.col(words), quarter * k + 1, quarter)) for k in range(4)]
     opened = [
-        F.xxhash64(count, leading, F.lit(k), *(p for j, p in enumerate(parts) if j != k)) for k in range(4)
+        F.xxhash64(count, F.lit(k), *(p for j, p in enumerate(parts) if j != k)) for k in range(4)
     ]
-    return F.when(count >= OPEN_FROM, F.array(*opened)).otherwise(F.array(F.xxhash64(count, F.col(tokens))))
+    return (
+        F.when(count >= OPEN_FROM, F.array(*opened))
+        .when(count >= LEAST_WORDS, F.array(F.xxhash64(count, F.col(words))))
+    )
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and the numbers, from 0, of the lines that an earlier document has as well."""
-    fields = F.regexp_replace("text", r"[^\s\d]*\d\S*", "<*>")
+def recurring_pieces(docs: DataFrame) -> DataFrame:
+    """doc_id and the places of the pieces that an earlier document has as well."""
     lines = docs.filter("doc_id is not null").select(
-        "doc_id", F.posexplode(F.split(fields, LINE_BREAK)).alias("line", "content")
+        "doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("line", "content")
     )
-    tokens = F.split(F.trim("content"), r"\s+")
-    lines = lines.select("doc_id", "line", tokens.alias("tokens")).filter(F.size("tokens") >= LEAST_TOKENS)
-    keyed = materialize(lines.select("doc_id", "line", F.explode(_templates("tokens")).alias("template")), "templates")
+    pieces = lines.select("doc_id", "line", F.posexplode(_pieces(F.col("content"))).alias("piece", "content"))
+    fields = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
+    words = F.regexp_extract_all(fields, F.lit(WORD), F.lit(0))
+    pieces = pieces.select("doc_id", _place(F.col("line"), F.col("piece")).alias("place"), words.alias("words"))
+    keyed = materialize(pieces.select("doc_id", "place", F.explode(_templates("words")).alias("template")), "templates")
     recurring = (
         keyed.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .filter("first_id < last_id").select("template", "first_id")
     )
     return (
         keyed.join(recurring, "template").filter("doc_id > first_id")
-        .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+        .groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
     )
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without the lines that earlier documents have.
+    """The documents, with all their columns, without the passages that earlier documents have.
 
-    Earlier means a smaller ``doc_id``. No document is dropped: one whose lines all
-    recur is left with an empty text. Null and empty texts stay as they are, and so
-    do documents with a null id. Rows with equal ids are one document. Adds
-    ``n_dropped``, the number of dropped lines; a column of that name is replaced.
-    An empty table gives an empty one.
+    Earlier means a smaller ``doc_id``. What is left of a line stays one line. No
+    document is dropped: one whose lines all recur is left with an empty text. Null
+    and empty texts stay as they are, and so do documents with a null id. Rows with
+    equal ids are one document. Adds ``n_dropped``, the number of lines of which
+    nothing is left; a column of that name is replaced. An empty table gives an
+    empty one.
     """
-    docs = docs.drop("n_dropped", "dropped")
-    kept = F.filter(F.split("text", LINE_BREAK), lambda _, i: ~F.array_contains("dropped", i))
+    docs = docs.drop("n_dropped", "dropped", "_left")
+
+    def left(line: Column, i: Column) -> Column:
+        kept = F.filter(_pieces(line), lambda _, k: ~F.array_contains("dropped", _place(i, k)))
+        return F.when(line == "", line).otherwise(F.nullif(F.rtrim(F.array_join(kept, "")), F.lit("")))
+
+    lines = F.split("text", LINE_BREAK)
     return (
-        docs.join(recurring_lines(docs), "doc_id", "left")
-        .withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, LINE_BREAK)))
-        .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)))
+        docs.join(recurring_pieces(docs), "doc_id", "left")
+        .withColumn("_left", F.when(F.col("dropped").isNotNull(), F.transform(lines, left)))
+        .withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join("_left", LINE_BREAK)))
+        .withColumn("n_dropped", F.coalesce(F.size(F.filter("_left", lambda x: x.isNull())), F.lit(0)))
         .select(*docs.columns, "n_dropped")
     )

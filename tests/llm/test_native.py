@@ -70,6 +70,27 @@ def test_recurring_lines(documents):
     assert line_dedup.drop_recurring_lines(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_copied_passages_inside_other_lines(documents):
+    def sentences(name, n):
+        return [" ".join(f"{name}{chr(97 + i)}{chr(97 + k * (i + 3) % 26)}" for k in range(12)) + "." for i in range(n)]
+
+    passage, own = sentences("old", 12), sentences("new", 4)
+    edited = [s.replace("oldc", "Oldc", 1).replace("oldi", "Oldi", 1) for s in passage]
+    added = [passage[0].replace(" ", " added ", 1), *passage[1:]]
+    chinese = ["这是一个只为测试而写的很长的句子，里面没有空格，也没有数字。", "第二个句子同样很长，它在每一篇文章里都是一样的，没有变化。"]
+    texts = {
+        1: " ".join(passage), 2: " ".join([own[0], *passage, own[1]]), 3: " ".join([own[2], *edited]),
+        4: " ".join([*added, own[3]]), 5: "".join(chinese), 6: "另外一篇文章从这里开始，它有自己的第一个句子，后面才是别人的。" + "".join(chinese),
+    }
+    rows = {r["doc_id"]: r for r in line_dedup.drop_recurring_lines(documents(texts.items())).collect()}
+    assert rows[1]["text"] == texts[1] and rows[5]["text"] == texts[5]
+    assert rows[2]["text"] == f"{own[0]} {own[1]}"
+    assert rows[3]["text"] == own[2]
+    assert rows[4]["text"] == f"{added[0]} {own[3]}"
+    assert rows[6]["text"] == texts[6].removesuffix("".join(chinese))
+    assert [rows[i]["n_dropped"] for i in texts] == [0] * 6
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents):
     def words(seed):
         return [f"w{(i * i * seed + 7 * i) % 9973}" for i in range(600)]
