@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from barforge.sources.store import materialize
 
-#: Shorter pieces recur by chance and stay.
-LEAST_WORDS = 4
+#: Pieces of fewer bytes recur by chance; they are dropped if at least so many documents have them.
+SHORT_BYTES = 16
+MANY_DOCUMENTS = 6
 #: Pieces from this length on may vary in one quarter.
 OPEN_FROM = 12
 
@@ -56,7 +57,7 @@ def _templates(words: str) -> Column:
     ]
     return (
         F.when(count >= OPEN_FROM, F.array(*opened))
-        .when(count >= LEAST_WORDS, F.array(F.xxhash64(count, F.col(words))))
+        .otherwise(F.array(F.xxhash64(count, F.col(words))))
     )
 
 
@@ -68,12 +69,23 @@ def recurring_pieces(docs: DataFrame) -> DataFrame:
     pieces = lines.select("doc_id", "line", F.posexplode(_pieces(F.col("content"))).alias("piece", "content"))
     fields = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
     words = F.regexp_extract_all(fields, F.lit(WORD), F.lit(0))
+    # Pieces without letters and digits, such as brackets and rules, are structure.
+    pieces = pieces.filter(F.col("content").rlike(r"[\p{L}\d]"))
     pieces = pieces.select("doc_id", _place(F.col("line"), F.col("piece")).alias("place"), words.alias("words"))
-    keyed = materialize(pieces.select("doc_id", "place", F.explode(_templates("words")).alias("template")), "templates")
-    recurring = (
-        keyed.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    short = F.octet_length(F.array_join("words", "")) < SHORT_BYTES
+    keyed = pieces.select("doc_id", "place", short.alias("short"), F.explode(_templates("words")).alias("template"))
+    keyed = materialize(keyed, "templates")
+    long_ones = (
+        keyed.filter("not short").groupBy("template")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .filter("first_id < last_id").select("template", "first_id")
     )
+    short_ones = (
+        keyed.filter("short").select("template", "doc_id").distinct().groupBy("template")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents"))
+        .filter(F.col("documents") >= MANY_DOCUMENTS).select("template", "first_id")
+    )
+    recurring = long_ones.unionByName(short_ones)
     return (
         keyed.join(recurring, "template").filter("doc_id > first_id")
         .groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))

@@ -91,6 +91,12 @@ def test_copied_passages_inside_other_lines(documents):
     assert [rows[i]["n_dropped"] for i in texts] == [0] * 6
 
 
+def test_short_lines_recur_in_many_documents(documents):
+    texts = {i: f"Les.\nAll rights reserved.\n}}\n{'Rare.' if i < 3 else 'own'}" for i in range(1, 9)}
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(documents(texts.items())).collect()}
+    assert rows[1] == texts[1] and rows[2] == "}\nRare." and rows[3] == "}\nown" and rows[8] == "}"
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents):
     def words(seed):
         return [f"w{(i * i * seed + 7 * i) % 9973}" for i in range(600)]
