@@ -3,7 +3,8 @@
 Lines are cut into pieces, at the ends of sentences where there are any, so that
 a copied passage is found inside other lines and between edits. Pieces are sorted into a tree of fixed depth, as
 log parsers do: first by their number of words, then by the words themselves.
-Words with digits are variable fields from the start. In longer pieces a few
+Up to four words with digits are variable fields from the start, if enough other
+words are fixed; in tables and other rows of numbers, the numbers count. In longer pieces a few
 adjacent words may vary too, wherever they are: the piece is cut into quarters,
 and it belongs to four templates, each of which leaves one quarter open. A
 template that occurs in several documents is boilerplate or a copied passage; the
@@ -22,12 +23,15 @@ SHORT_BYTES = 16
 MANY_DOCUMENTS = 6
 #: Pieces from this length on may vary in one quarter.
 OPEN_FROM = 12
+#: Variable fields in a template at most, and fixed words at least.
+MOST_FIELDS, LEAST_FIXED = 4, 3
 
 LINE_BREAK = "\n"
 #: Characters of scripts without spaces between words: three of them count as a word.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 WORD = rf"(?:[!-\u0DFF]++|[{UNSPACED}]{{1,3}}+|[^\s!-\u0DFF{UNSPACED}]++)"
 FIELD = r"[!-/:-\u0DFF]*+\d[!-\u0DFF]*+"
+FIXED = r"\p{L}[!-\u0DFF]*+"
 
 #: A line's next piece: eight words, and more up to the end of a sentence. From the
 #: fourteenth word on, a clause or certain last letters end it as well. So borders depend
@@ -47,7 +51,7 @@ def _place(line: Column, piece: Column) -> Column:
     return F.shiftleft(line.cast("long"), 32) + piece
 
 
-def _templates(words: str) -> Column:
+def _templates(words: str, fixed: str) -> Column:
     """The hashes of a piece's templates."""
     count = F.size(words)
     quarter = F.ceil(count / 4).cast("int")
@@ -56,7 +60,7 @@ def _templates(words: str) -> Column:
         F.xxhash64(count, F.lit(k), *(p for j, p in enumerate(parts) if j != k)) for k in range(4)
     ]
     return (
-        F.when(count >= OPEN_FROM, F.array(*opened))
+        F.when((count >= OPEN_FROM) & (F.col(fixed) - quarter >= LEAST_FIXED + MOST_FIELDS), F.array(*opened))
         .otherwise(F.array(F.xxhash64(count, F.col(words))))
     )
 
@@ -67,13 +71,19 @@ def recurring_pieces(docs: DataFrame) -> DataFrame:
         "doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("line", "content")
     )
     pieces = lines.select("doc_id", "line", F.posexplode(_pieces(F.col("content"))).alias("piece", "content"))
-    fields = F.when(F.col("content").rlike(r"\d"), F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
+    masked = F.regexp_replace("content", FIELD, "<*>")
+    few = F.regexp_count("content", F.lit(FIELD)) <= MOST_FIELDS
+    held = F.regexp_count(masked, F.lit(FIXED)) >= LEAST_FIXED
+    fields = F.when(F.col("content").rlike(r"\d") & few & held, masked).otherwise(F.col("content"))
     words = F.regexp_extract_all(fields, F.lit(WORD), F.lit(0))
     # Pieces without letters and digits, such as brackets and rules, are structure.
     pieces = pieces.filter(F.col("content").rlike(r"[\p{L}\d]"))
-    pieces = pieces.select("doc_id", _place(F.col("line"), F.col("piece")).alias("place"), words.alias("words"))
+    pieces = pieces.select(
+        "doc_id", _place(F.col("line"), F.col("piece")).alias("place"), words.alias("words"),
+        F.regexp_count("content", F.lit(FIXED)).alias("fixed"),
+    )
     short = F.octet_length(F.array_join("words", "")) < SHORT_BYTES
-    keyed = pieces.select("doc_id", "place", short.alias("short"), F.explode(_templates("words")).alias("template"))
+    keyed = pieces.select("doc_id", "place", short.alias("short"), F.explode(_templates("words", "fixed")).alias("template"))
     keyed = materialize(keyed, "templates")
     long_ones = (
         keyed.filter("not short").groupBy("template")

@@ -97,6 +97,18 @@ def test_short_lines_recur_in_many_documents(documents):
     assert rows[1] == texts[1] and rows[2] == "}\nRare." and rows[3] == "}\nown" and rows[8] == "}"
 
 
+def test_rows_of_numbers_are_content(documents):
+    texts = {i: "\n".join(f"{i * k} {i + k}.5 {k}00{i} {i}{k}7 | total" for k in range(1, 20)) for i in (1, 2, 3)}
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(documents(texts.items())).collect()}
+    assert rows == texts
+    # Of a long line, the part that no other document has stays.
+    shared = [" ".join(f"both{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(12)) + "." for i in range(60)]
+    own = " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(180))
+    texts = {1: " ".join([*shared, own.replace("own", "first")]), 2: " ".join([*shared, own])}
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(documents(texts.items())).collect()}
+    assert rows == {1: texts[1], 2: own}
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents):
     def words(seed):
         return [f"w{(i * i * seed + 7 * i) % 9973}" for i in range(600)]
