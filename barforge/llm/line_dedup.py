@@ -22,7 +22,7 @@ from barforge.sources.store import materialize
 SHORT_BYTES = 16
 MANY_DOCUMENTS = 6
 #: Pieces from this length on may vary in one quarter.
-OPEN_FROM = 12
+OPEN_FROM = 8
 #: Variable fields in a template at most, and fixed words at least.
 MOST_FIELDS, LEAST_FIXED = 4, 3
 
@@ -33,12 +33,13 @@ WORD = rf"(?:[!-\u0DFF]++|[{UNSPACED}]{{1,3}}+|[^\s!-\u0DFF{UNSPACED}]++)"
 FIELD = r"[!-/:-\u0DFF]*+\d[!-\u0DFF]*+"
 FIXED = r"\p{L}[!-\u0DFF]*+"
 
-#: A line's next piece: eight words, and more up to the end of a sentence. From the
-#: fourteenth word on, a clause or certain last letters end it as well. So borders depend
-#: on the words around them, and copies have the same ones. Fewer than eight last words join it.
-_NEXT, _SENTENCE, _CLAUSE = rf"(?:{WORD}\s*+)", r"(?<![.!?]\s|[。！？])", r"(?<![,;:aglrty]\s|[，、；：])"
+#: A line's next piece: eight to sixteen words, up to the end of a sentence, else up to a
+#: clause or certain last letters. So borders depend on the words around them, and copies
+#: have the same ones. Fewer than eight last words of the line join it.
+_NEXT, _SENTENCE, _CLAUSE = rf"(?:{WORD}\s*+)", r"[.!?]\s|[。！？]", r"[.!?,;:aglrty]\s|[。！？，、；：]"
 PIECE = (
-    rf"\s*+{_NEXT}{{1,8}}+(?:{_SENTENCE}{_NEXT}){{0,5}}+(?:{_SENTENCE}{_CLAUSE}{_NEXT}){{0,3}}+(?:{_NEXT}{{1,7}}+$)?+|\s++"
+    rf"\s*+(?:{_NEXT}{{1,8}}+(?:(?<!{_SENTENCE}){_NEXT}){{0,8}}+(?:(?<={_SENTENCE})|$)"
+    rf"|{_NEXT}{{1,8}}+(?:(?<!{_CLAUSE}){_NEXT}){{0,8}}+)(?:{_NEXT}{{1,7}}+$)?+|\s++"
 )
 
 
@@ -60,7 +61,7 @@ def _templates(words: str, fixed: str) -> Column:
         F.xxhash64(count, F.lit(k), *(p for j, p in enumerate(parts) if j != k)) for k in range(4)
     ]
     return (
-        F.when((count >= OPEN_FROM) & (F.col(fixed) - quarter >= LEAST_FIXED + MOST_FIELDS), F.array(*opened))
+        F.when((count >= OPEN_FROM) & (F.col(fixed) - quarter >= LEAST_FIXED), F.array(*opened))
         .otherwise(F.array(F.xxhash64(count, F.col(words))))
     )
 
@@ -80,7 +81,7 @@ def recurring_pieces(docs: DataFrame) -> DataFrame:
     pieces = pieces.filter(F.col("content").rlike(r"[\p{L}\d]"))
     pieces = pieces.select(
         "doc_id", _place(F.col("line"), F.col("piece")).alias("place"), words.alias("words"),
-        F.regexp_count("content", F.lit(FIXED)).alias("fixed"),
+        F.regexp_count(fields, F.lit(FIXED)).alias("fixed"),
     )
     short = F.octet_length(F.array_join("words", "")) < SHORT_BYTES
     keyed = pieces.select("doc_id", "place", short.alias("short"), F.explode(_templates("words", "fixed")).alias("template"))
