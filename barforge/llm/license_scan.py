@@ -25,6 +25,7 @@ BASE_TEMPLATES = [
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
 ]
+_GPL_HEADER = "gnu general public license as published by the free software foundation"
 MORE_TEMPLATES = [
     ("gpl-2", "licensed under the gnu general public license version 2", "general public license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3"),
@@ -33,6 +34,17 @@ MORE_TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification",
      "redistribution and use in source and binary forms"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    # What the licences' own texts and the usual file headers say.
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+     " documentation files the software to deal in the software without restriction",
+     "permission is hereby granted free of charge to any person obtaining a copy"),
+    *(
+        (f"gpl-{n}", f"under the terms of the {_GPL_HEADER} {either}version {n}", f"{_GPL_HEADER} {either}version {n}")
+        for n in (2, 3) for either in ("either ", "")
+    ),
+    ("lgpl", "under the terms of the gnu library general public license", "gnu library general public license"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international", "creative commons attribution noncommercial"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international", "creative commons attribution sharealike"),
 ]
 
 

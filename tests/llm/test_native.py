@@ -31,6 +31,17 @@ def test_license_places(documents):
     assert license_scan.scan_licenses(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_license_texts_and_file_headers(documents):
+    header = "the GNU {}General Public License as published by\n# the Free Software Foundation; either version {} of the License"
+    texts = {
+        1: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        2: header.format("", 2), 3: header.format("", 3), 4: header.format("Lesser ", "2.1"),
+        5: "Creative Commons Attribution-ShareAlike 4.0 International",
+    }
+    rows = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(documents(texts.items())).collect()}
+    assert rows == {1: "mit", 2: "gpl-2", 3: "gpl-3", 4: "lgpl", 5: "cc-by-sa"}
+
+
 def test_url_rules(spark):
     listed = [("org/", "allow"), ("a.org/x/", "block"), ("a.org/x/1", "allow"), ("com/de", "block"), ("com/de", "block")]
     urls = [
