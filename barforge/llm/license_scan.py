@@ -74,11 +74,18 @@ def _places(phrase: list[str], documents_with: dict[str, int]) -> Column:
 
 
 def _share(notice: list[str], phrase: list[str], places: Column) -> Column:
-    """The share of the notice's words that stand in order around the phrase's first place."""
+    """The share of the notice's words that stand in order around a place of the phrase, at the best one."""
     before = next(i for i in range(len(notice)) if notice[i : i + len(phrase)] == phrase)
-    start = F.element_at(places, 1)
-    there = [F.array_contains(_starts(w, i - before), start).cast("int") for i, w in enumerate(notice)]
-    return F.when(F.size(places) > 0, sum(there[1:], there[0]) / len(notice)).otherwise(0.0)
+    # Every word names the places that it fits; the best place is named most often.
+    named = F.array_sort(F.concat(*(F.array_intersect(places, _starts(w, i - before)) for i, w in enumerate(notice))))
+
+    def count(so_far: Column, place: Column) -> Column:
+        run = F.when(so_far["place"] == place, so_far["run"] + 1).otherwise(1)
+        return F.struct(place.alias("place"), run.alias("run"), F.greatest(so_far["most"], run).alias("most"))
+
+    start = F.struct(F.lit(None).cast("int").alias("place"), F.lit(0).alias("run"), F.lit(0).alias("most"))
+    most = F.aggregate(named, start, count, lambda x: x["most"])
+    return F.when(F.size(places) > 0, most / len(notice)).otherwise(0.0)
 
 
 def scan_licenses(docs: DataFrame, base=BASE_TEMPLATES, more=MORE_TEMPLATES) -> DataFrame:

@@ -42,6 +42,11 @@ def test_license_texts_and_file_headers(documents):
     assert rows == {1: "mit", 2: "gpl-2", 3: "gpl-3", 4: "lgpl", 5: "cc-by-sa"}
 
 
+def test_license_score_is_that_of_the_best_place(documents):
+    text = "It is under the MIT license, see below. Released under the MIT license. Not under the MIT license."
+    assert license_scan.scan_licenses(documents([(1, text)])).first()["score"] == 1
+
+
 def test_url_rules(spark):
     listed = [("org/", "allow"), ("a.org/x/", "block"), ("a.org/x/1", "allow"), ("com/de", "block"), ("com/de", "block")]
     urls = [
