@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm import (
+    centroids,
     fingerprints,
     jaccard_join,
     license_scan,
@@ -15,8 +19,11 @@ from barforge.llm import (
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
     vector_search,
+    vector_tree,
 )
+from barforge.sources.store import materialize
 from barforge.sources.tables import read_table
 
 #: A text of more tokens doesn't fit the context of a small model.
@@ -129,3 +136,61 @@ def fingerprint_drift(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+#: Components of an embedding.
+DIMENSIONS = 64
+
+
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of the usual length without null, infinite or undefined components."""
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    return read_table(spark, root, "embeddings").filter(f"size(embedding) = {DIMENSIONS} and {finite}")
+
+
+def _in_steps(steps: int) -> Column:
+    """The embedding with components counted in steps of 1/``steps``, rounded down."""
+    return F.transform("embedding", lambda x: F.floor(x.cast("double") * steps))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Code every embedding in four bytes, and show what that loses, in all and for each label."""
+    vectors = _embeddings(spark, root).select("vec_id", "label", _in_steps(1024).cast("array<double>").alias("v"))
+    coded = vector_codes.compress(vectors)
+    codes = materialize(coded.vectors, "codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.concat_ws("", digits).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_digest(coded.codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others that look nearest by inner product."""
+    vectors = _embeddings(spark, root).filter("exists(embedding, x -> x <> 0)")
+    return vector_tree.nearest(vectors.select("vec_id", F.col("embedding").alias("v")), "vec_id % 20 = 0", k=20)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings, and how tight they are."""
+    vectors = _embeddings(spark, root).select("vec_id", _in_steps(1024).alias("v"))
+    found = centroids.cluster_vectors(vectors, seeds="sha2(concat('3:', vec_id), 256)", k=8)
+    facts = [(int(inertia), _digest(centroid)) for inertia, centroid in zip(found.inertia, found.centroids)]
+    of_cluster = F.array(*[F.struct(F.lit(i).alias("inertia"), F.lit(d).alias("digest")) for i, d in facts or [(0, "")]])
+    fact = F.get(of_cluster, "cluster")
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        fact["inertia"].cast("long").alias("cluster_inertia"),
+        F.lit(int(found.inertia.sum())).cast("long").alias("inertia"),
+        fact["digest"].alias("centroid_sha256"),
+    )
