@@ -96,18 +96,18 @@ def rejection_reason() -> Column:
     )
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed bars of daily loads with a real date and no null or NaN required field.
 
-    Columns are the curated ones without `Inserted_At`. This is the input
-    of every one-per-key choice, before any bar is dropped for being older.
+    Columns are the curated ones without `Inserted_At`, then those in `keep`. This is
+    the input of every one-per-key choice, before any bar is dropped for being older.
     """
     daily = raw.where(F.col("request_interval") == F.lit(DAILY_INTERVAL))
-    bars = explode_payloads(daily)
+    bars = explode_payloads(daily, keep)
     return bars.where(is_complete()).select(
         F.col("ticker").alias("Symbol"), "Date", "Open", "High", "Low", "Close",
         "Adj_Close", "Volume", F.col("ticker").alias("Ticker"),
-        F.col("load_timestamp").alias("Load_Timestamp"),
+        F.col("load_timestamp").alias("Load_Timestamp"), *keep,
     )
 
 
