@@ -86,9 +86,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     equally often. An empty table gives an empty one.
     """
     added = ["size", "source_size", "target", "copies"]
-    docs = docs.drop(*added, "random", "inclusion", "whole", "cut", "extra", "its_source")
+    others = [c for c in docs.columns if c not in added]
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    drawn = docs.withColumns({"size": size, "random": _random(["doc_id", "text"])})
+    # The documents' own columns travel as one, so that no helper column can clash with them.
+    drawn = docs.select(F.struct(*others).alias("kept"), "source", size.alias("size"), _random(["doc_id", "text"]).alias("random"))
     sized = materialize(drawn.select("source", "size", "random"), "sizes")
 
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -134,5 +135,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return (
         _with_source(drawn, sources)
         .withColumn("copies", F.col("whole") + taken.cast("long"))
-        .select(*docs.columns, *added)
+        .select(*[F.col(f"kept.`{c}`") for c in others], *added)
     )

@@ -19,6 +19,9 @@ PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # Texts of these characters only are cut alike by every Unicode version.
 SETTLED = regex.compile(r"[\t\n\r -~¡-ɏ‐-‧€]*+")
 
+# Very long white space exhausts the stack of the fast encoder's pattern matcher.
+LONG_BLANK = regex.compile(r"\s{5000}")
+
 
 def default_vocabulary() -> str:
     """Path of the vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -74,8 +77,9 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a null text has none."""
-        if SETTLED.fullmatch(text or ""):
-            return self._fast.encode_to_numpy(text or "", allowed_special="all")
+        text = text or ""
+        if SETTLED.fullmatch(text) and not (len(text) >= 5000 and LONG_BLANK.search(text)):
+            return self._fast.encode_to_numpy(text, allowed_special="all")
         return np.array(self._exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

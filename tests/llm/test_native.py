@@ -179,3 +179,10 @@ def test_mixing_reaches_targets(spark):
     again = mixing.mix_sources(docs.repartition(5))
     assert again.exceptAll(mixed).count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["cut", "extra", "random", "inclusion", "whole", "its_source", "kept", "step"]
+    rows = [(i, "some words here " * (i % 5), f"s{i % 3}", *[f"{n}{i}" for n in names]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    assert {tuple(r)[: len(docs.columns)] for r in mixing.mix_sources(docs).collect()} == set(rows)

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barforge.llm import packing, token_counts, vocabulary
@@ -103,3 +104,14 @@ def test_plan_is_close_to_the_bound(seed):
         assert at <= 1024
     least = max(-(-sum(s * n for s, n in counts.items()) // 1024), sum(n for s, n in counts.items() if s > 512))
     assert len(spans) <= 1.1 * least + 7
+
+
+def test_very_long_white_space(documents):
+    """Blanks and line breaks without end are counted and packed like any other text."""
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 2_000_000, 3: "c d"}
+    exact = Tokenizer.from_file(vocabulary.default_vocabulary())
+    expected = {i: len(exact.encode(text, add_special_tokens=False).ids) for i, text in texts.items()}
+    counted = token_counts.count_tokens(documents(texts.items())).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in counted} == expected
+    pieces = packing.pack_documents(documents(texts.items())).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] - 1 for r in pieces} == expected
