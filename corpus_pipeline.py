@@ -21,9 +21,11 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut lines out of documents that an earlier document has."""
-    cleaned = line_dedup.drop_recurring_lines(docs).drop("n_dropped")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages out of documents that an earlier document has."""
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = line_dedup.drop_recurring_lines(docs.select("doc_id", "text", others))
+    now = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select(*[(now[c] if c in now else F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +36,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their weights in the mix."""
-    mixed = mixing.mix_sources(docs).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix_sources(whole).filter("copies > 0")
+    return mixed.select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
