@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     """Start a stream writer; with `available_now`, process what exists and stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -83,7 +83,7 @@ def incremental_load_stream(
         if not missing.isEmpty():
             store.append(store.materialize(missing, f"stream-batch-{batch_id}"), target_path)
 
-    _run(bars.writeStream.foreachBatch(load), checkpoint)
+    run_stream(bars.writeStream.foreachBatch(load), checkpoint)
     logged = read_if_exists(spark, appended_path)
     if logged is None:
         return spark.createDataFrame([], CURATED_SCHEMA)
@@ -123,14 +123,14 @@ def stream_load_audit(spark: SparkSession, raw_dir: str, state_path: str, checkp
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(state_path)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
     return spark.read.parquet(state_path)
 
 
 def stream_error_alerts(spark: SparkSession, raw_dir: str, alert_path: str, checkpoint: str) -> DataFrame:
     """An alert row for every landed envelope or unusable load, appended to a folder."""
     alerts = U.stream_alerts(read_stream(spark, raw_dir, RAW_SCHEMA))
-    _run(alerts.writeStream.format("parquet").option("path", alert_path), checkpoint)
+    run_stream(alerts.writeStream.format("parquet").option("path", alert_path), checkpoint)
     return spark.read.parquet(alert_path)
 
 
@@ -155,7 +155,7 @@ def stream_latest_bar(spark: SparkSession, raw_dir: str, state_path: str, checkp
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(state_path)
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
+    run_stream(latest.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
     return spark.read.parquet(state_path)
 
 
@@ -202,7 +202,7 @@ def stream_land_provider_bars(
             .mode("overwrite").partitionBy("bucket").parquet(landed_path)
         )
 
-    _run(rows.writeStream.foreachBatch(land), checkpoint)
+    run_stream(rows.writeStream.foreachBatch(land), checkpoint)
     return spark.read.parquet(landed_path).drop("bucket")
 
 
@@ -250,7 +250,7 @@ def stream_watermarked_curation(
             .mode("overwrite").partitionBy("bucket").parquet(target_path)
         )
 
-    _run(per_day.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_stream(per_day.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return spark.read.parquet(target_path).select(*CURATED_COLUMNS)
 
 
