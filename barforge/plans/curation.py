@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import curate
-from barforge.plans.defaults import RUN_INSERTED_AT
 from barforge.sources import store
 from barforge.sources.tables import read_raw_table, spread_rows
 
@@ -19,9 +18,9 @@ def raw_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_prices(
-    spark: SparkSession, root: str, inserted_at: datetime = RUN_INSERTED_AT
+    spark: SparkSession, root: str, inserted_at: datetime | None = None
 ) -> DataFrame:
-    """One clean typed daily bar per symbol and date from all raw loads."""
+    """One clean typed daily bar per symbol and date from all raw loads, stamped with the time of the run."""
     return curate.curate_prices(raw_loads(spark, root), inserted_at)
 
 
@@ -51,7 +50,7 @@ def point_in_time_bars(
     spark: SparkSession,
     root: str,
     as_of_ts: datetime = datetime.fromisoformat("2026-03-01T00:00:00+00:00"),
-    inserted_at: datetime = RUN_INSERTED_AT,
+    inserted_at: datetime | None = None,
 ) -> DataFrame:
     """The curated table as it was known at `as_of_ts`, from the loads landed by then.
 
@@ -133,7 +132,7 @@ clean_bars AS (
     AND "Low" IS NOT NULL AND NOT isnan("Low") AND "Close" IS NOT NULL AND NOT isnan("Close")
 )"""
 
-# Curated bars with the default insert time.
+# Curated bars, stamped as by a run on 2026-10-01.
 CURATED_BARS_SQL = (
     EXPLODED_BARS_SQL
     + """,

@@ -87,5 +87,9 @@ def utc_day(ts_col: str) -> F.Column:
 
 
 def append_raw_partitioned(raw: DataFrame, path: str) -> None:
-    """Append raw rows to a folder split by the UTC landing date."""
-    append(raw.withColumn("load_date", utc_day("load_timestamp")), path, ["load_date"])
+    """Append raw rows to a folder split by the UTC landing date.
+
+    Rows are rebalanced by date first, so that a date gets few files and a large one is still split.
+    """
+    dated = raw.withColumn("load_date", utc_day("load_timestamp"))
+    append(dated.hint("rebalance", "load_date"), path, ["load_date"])

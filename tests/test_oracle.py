@@ -1,8 +1,11 @@
 """Each query against an independent DuckDB statement of the same result."""
 
+import inspect
+
 import pytest
 
 from barforge.plans import analytics, curation, extraction, reports
+from barforge.plans.defaults import RUN_INSERTED_AT
 from oracle import assert_same_rows, scale_dir
 
 CASES = [
@@ -63,7 +66,9 @@ CASES = [
 def test_matches_duckdb(spark, module, name, scale):
     folder = scale_dir(scale)
     sql = getattr(module, name.upper() + "_SQL")
-    assert_same_rows(getattr(module, name)(spark, folder), folder, sql, digits=6)
+    job = getattr(module, name)
+    stamped = {"inserted_at": RUN_INSERTED_AT} if "inserted_at" in inspect.signature(job).parameters else {}
+    assert_same_rows(job(spark, folder, **stamped), folder, sql, digits=6)
 
 
 def test_correlations_do_not_depend_on_blocks(spark):
