@@ -27,9 +27,10 @@ BASE_TEMPLATES = [
 ]
 _GPL_HEADER = "gnu general public license as published by the free software foundation"
 MORE_TEMPLATES = [
-    ("gpl-2", "licensed under the gnu general public license version 2", "general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
+    ("agpl", "licensed under the gnu affero general public license", "affero general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification",
      "redistribution and use in source and binary forms"),
