@@ -37,9 +37,11 @@ def test_license_texts_and_file_headers(documents):
         1: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         2: header.format("", 2), 3: header.format("", 3), 4: header.format("Lesser ", "2.1"),
         5: "Creative Commons Attribution-ShareAlike 4.0 International",
+        6: "GNU Lesser General Public License, version 3", 7: "GNU Affero General Public License version 3",
+        8: header.format("Affero ", 3),
     }
     rows = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(documents(texts.items())).collect()}
-    assert rows == {1: "mit", 2: "gpl-2", 3: "gpl-3", 4: "lgpl", 5: "cc-by-sa"}
+    assert rows == {1: "mit", 2: "gpl-2", 3: "gpl-3", 4: "lgpl", 5: "cc-by-sa", 6: "lgpl", 7: "agpl", 8: "agpl"}
 
 
 def test_license_score_is_that_of_the_best_place(documents):
@@ -181,6 +183,26 @@ def test_mixing_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_comes_as_close_as_documents_allow(spark):
+    """Few documents of very unequal size: off by at most half of the shortest one left out (of the longest, if all are in)."""
+    sizes = {"a": [400, 90, 60, 33, 21, 8, 5, 3, 2, 1], "b": [1000, 9, 9, 9, 4, 2, 1], "c": [700, 650, 5]}
+    rows = [(i * 100 + k, "w " * n, s) for i, (s, own) in enumerate(sizes.items()) for k, n in enumerate(own)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source, own in sizes.items():
+        mine = [r for r in got if r["source"] == source]
+        target, whole = mine[0]["target"], int(mine[0]["target"] / sum(own))
+        left_out = min((r["size"] for r in mine if r["copies"] == whole), default=max(own))
+        off = abs(sum(r["size"] * r["copies"] for r in mine) - target)
+        assert off <= left_out / 2 + mixing.CLOSE * target
+
+
+def test_mix_prefers_long_documents(spark):
+    rows = [(i, "w " * (5 if i % 2 else 50), "b" if i < 2000 else "a") for i in range(4000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    copies = {n: [r["copies"] for r in got if r["size"] == n and r["source"] == "b"] for n in (5, 50)}
+    assert sum(copies[50]) > 1.2 * sum(copies[5]) > 0
+
+
 def test_mix_keeps_columns_of_any_name(spark):
     names = ["cut", "extra", "random", "inclusion", "whole", "its_source", "kept", "step"]
     rows = [(i, "some words here " * (i % 5), f"s{i % 3}", *[f"{n}{i}" for n in names]) for i in range(30)]
