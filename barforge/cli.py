@@ -11,6 +11,7 @@ A load job takes the paths that it reads and changes, in the order of its parame
 
     spark-submit --py-files barforge.zip barforge/cli.py incremental_load /data/raw /data/target
     spark-submit --py-files barforge.zip barforge/cli.py daily_answers_load /data/answers/2026-09-30 /data/raw /data/target
+    spark-submit --py-files barforge.zip barforge/cli.py withdraw_bad_loads /data/raw /data/target /data/quarantine start=2026-09-01 end=2026-09-03
     spark-submit --py-files barforge.zip barforge/cli.py scheduled_run /data/store /data/raw /data/target probe_symbol=SPY
 
 Parameters are converted to the type of the job's default for them (date, datetime,
@@ -26,9 +27,9 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from barforge.plans import analytics, answers, curation, extraction, loads, reports, scheduled, share_basis
+from barforge.plans import analytics, answers, curation, extraction, loads, reports, scheduled, share_basis, withdrawal
 
-MODULES = [curation, analytics, extraction, reports, share_basis, loads, answers, scheduled]
+MODULES = [curation, analytics, extraction, reports, share_basis, loads, answers, scheduled, withdrawal]
 
 
 def paths_of(fn) -> list[str]:
@@ -55,7 +56,7 @@ def convert(fn, assignments: list[str]) -> dict:
         if key not in sig.parameters:
             raise SystemExit(f"job has no parameter {key!r}")
         default = sig.parameters[key].default
-        if isinstance(default, datetime) or key in ("inserted_at", "load_ts"):
+        if isinstance(default, datetime) or "datetime" in str(sig.parameters[key].annotation):
             out[key] = datetime.fromisoformat(text)
         elif isinstance(default, date) or key == "as_of":
             out[key] = date.fromisoformat(text)

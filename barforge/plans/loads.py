@@ -23,6 +23,7 @@ from barforge.operators.history import repair_duplicates
 from barforge.plans.defaults import RUN_DAY
 from barforge.schemas import CURATED_COLUMNS, CURATED_KEY, CURATED_SCHEMA, DEFAULT_PERIOD, VALUE_COLUMNS
 from barforge.sources import store
+from barforge.sources.buckets import append_bucketed, bucketed_table
 from barforge.sources.provider import fetch_from, land_fetched
 from barforge.sources.scratch import new_folder
 from barforge.sources.tables import read_raw, read_raw_table, read_table, spread_rows
@@ -43,6 +44,19 @@ def new_keys(curated: DataFrame, target: DataFrame) -> DataFrame:
     return curated.join(held, keys_match(curated, held, CURATED_KEY), "left_anti")
 
 
+def new_keys_by_bucket(curated: DataFrame, target: DataFrame) -> DataFrame:
+    """As `new_keys`, for a target in buckets of the key, which stays where it is.
+
+    Buckets serve plain equality only, so bars without a symbol are looked up apart. The
+    split reaches the scan of the raw table, so no payload is parsed twice.
+    """
+    held = target.select(*CURATED_KEY)
+    named, unnamed = F.col("Symbol").isNotNull(), F.col("Symbol").isNull()
+    by_key = curated.where(named).join(held.where(named), CURATED_KEY, "left_anti")
+    by_date = curated.where(unnamed).join(held.where(unnamed).select("Date"), "Date", "left_anti")
+    return by_key.unionByName(by_date)
+
+
 def append_raw_partitioned(spark: SparkSession, root: str, raw_dir: str | None = None) -> DataFrame:
     """Append every raw row to a raw folder split by landing date; return the folder.
 
@@ -76,14 +90,20 @@ def curate_and_append(
 
 
 def incremental_load(
-    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime | None = None
+    spark: SparkSession, raw_path: str, target_path: str, inserted_at: datetime | None = None, buckets: int = 0
 ) -> DataFrame:
     """Append curated bars whose key the target lacks; return the appended rows.
 
     Insert-only: existing target rows are never changed, so a second run
-    (or the resumption of an interrupted one) appends only what is missing.
+    (or the resumption of an interrupted one) appends only what is missing. A
+    target kept in that many `buckets` isn't shuffled to find the missing keys.
     """
     curated = curate_prices(_raw(spark, raw_path), inserted_at)
+    if buckets:
+        target = spark.table(bucketed_table(spark, target_path, buckets))
+        fresh = store.materialize(new_keys_by_bucket(curated, target), "incremental")
+        append_bucketed(fresh, target_path, buckets)
+        return fresh
     target = spark.read.schema(CURATED_SCHEMA).parquet(target_path)
     fresh = store.materialize(new_keys(curated, target), "incremental")
     store.append(fresh, target_path)
