@@ -97,15 +97,33 @@ def has_object_element(value: Column) -> Column:
     )
 
 
-def has_error_key(value: Column) -> Column:
-    """True when the variant is an object with the key `error` (case-sensitive)."""
-    keys = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
-    return F.coalesce(F.array_contains(keys, "error"), F.lit(False))
+def object_fields(data: str | Column = "data") -> Column:
+    """Key and text of each field when the payload is one JSON object, null for anything else.
+
+    A key that is repeated in the payload is repeated here.
+    """
+    d = _col(data)
+    objects = F.from_json(F.concat(F.lit("["), d, F.lit(",null]")), "array<map<string,string>>", _STRICT)
+    one = F.get(_only_if(objects, lambda x: F.get(x, F.lit(1)).isNull()), F.lit(0))
+    return F.when(_first_char(d) == "{", F.map_entries(one))
+
+
+def array_texts(data: str | Column = "data") -> Column:
+    """The text of each element when the payload is one JSON array, null for anything else."""
+    d = _col(data)
+    arrays = F.from_json(F.concat(F.lit("["), d, F.lit(",[]]")), "array<array<string>>", _STRICT)
+    one = F.get(_only_if(arrays, lambda x: F.size(F.get(x, F.lit(1))) == 0), F.lit(0))
+    return F.when(_first_char(d) == "[", one)
+
+
+def has_error_key(fields: Column) -> Column:
+    """True when the object's fields have the key `error` (case-sensitive)."""
+    return F.coalesce(F.exists(fields, lambda f: f["key"] == "error"), F.lit(False))
 
 
-def error_text(value: Column) -> Column:
-    """The value of key `error` as text, when the variant is such an object."""
-    return F.when(has_error_key(value), F.try_variant_get(value, "$.error", "string"))
+def error_text(fields: Column) -> Column:
+    """The value of key `error` as text; of a repeated key, the last one."""
+    return F.get(F.reverse(F.filter(fields, lambda f: f["key"] == "error")), F.lit(0))["value"]
 
 
 def bar_struct(date: Column, prefix: str = "") -> Column:

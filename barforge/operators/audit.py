@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from barforge.functions.compare import issue_codes
 from barforge.functions.payload import (
+    array_texts,
     error_text,
     has_error_key,
     has_object_element,
     json_kind,
     is_one_value,
     json_value,
+    object_fields,
     parse_bars,
 )
 from barforge.operators.curate import explode_payloads, is_complete
@@ -40,11 +42,11 @@ def _maybe_object(data: Column) -> Column:
 
 def is_envelope(data: Column) -> Column:
     """The payload is a JSON object with key `error` (only objects are parsed)."""
-    return F.when(_maybe_object(data), has_error_key(json_value(data))).otherwise(F.lit(False))
+    return F.when(_maybe_object(data), has_error_key(object_fields(data))).otherwise(F.lit(False))
 
 
 def envelope_text(data: Column) -> Column:
-    return F.when(_maybe_object(data), error_text(json_value(data)))
+    return F.when(_maybe_object(data), error_text(object_fields(data)))
 
 
 def bar_count(data: Column) -> Column:
@@ -53,19 +55,23 @@ def bar_count(data: Column) -> Column:
 
 
 def classify_payloads(raw: DataFrame) -> DataFrame:
-    """Each raw row with its payload's JSON kind, array length and error text."""
-    v = json_value(F.col("data"))
-    with_v = raw.withColumn("_v", v)
-    return with_v.select(
+    """Each raw row with its payload's JSON kind, array length and error text.
+
+    Arrays and objects are parsed once, into texts from which all else is told.
+    """
+    data, fields, elements = F.col("data"), F.col("_fields"), F.col("_elements")
+    parsed = raw.withColumns({"_fields": object_fields(), "_elements": array_texts()})
+    # A text element may begin with a brace too; only then the elements' types are looked up.
+    looks = F.exists(elements, lambda x: F.startswith(x, F.lit("{")))
+    sure = F.coalesce(has_object_element(json_value(data)), F.lit(True))
+    return parsed.select(
         *raw.columns,
-        json_kind(F.col("data")).alias("kind"),
-        F.when(
-            F.startswith(F.ltrim("data"), F.lit("[")) & is_one_value("data"),
-            F.size(F.from_json("data", "array<string>")),
-        ).alias("n_elements"),
-        error_text(F.col("_v")).alias("error"),
-        F.when(F.col("_v").isNotNull(), has_error_key(F.col("_v"))).alias("has_error"),
-        has_object_element(F.col("_v")).alias("has_object"),
+        F.when(elements.isNotNull(), "array").when(fields.isNotNull(), "object")
+        .when(~data.rlike(r"^\s*[\[{]"), json_kind(data)).alias("kind"),
+        F.size(elements).alias("n_elements"),
+        error_text(fields).alias("error"),
+        has_error_key(fields).alias("has_error"),
+        F.when(looks & F.contains(data, F.lit('"{')), sure).otherwise(looks).alias("has_object"),
     )
 
 

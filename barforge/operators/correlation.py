@@ -63,7 +63,7 @@ def _pair_stats(min_days: int):
 
 
 def return_correlations(
-    returns: DataFrame, min_days: int = 60, block_size: int = 256, blocks: int | None = None
+    returns: DataFrame, min_days: int = 60, block_size: int = 32, blocks: int | None = None
 ) -> DataFrame:
     """Pearson correlation of adj_ret for each symbol pair with >= min_days common dates.
 

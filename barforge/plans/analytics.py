@@ -254,7 +254,7 @@ FROM curated QUALIFY row_number() OVER (PARTITION BY "Symbol" ORDER BY "Date" DE
 
 
 def return_correlations(
-    spark: SparkSession, root: str, min_days: int = 60, block_size: int = 256
+    spark: SparkSession, root: str, min_days: int = 60, block_size: int = 32
 ) -> DataFrame:
     """Pairwise correlations of daily adjusted returns over common dates.
 

@@ -257,3 +257,18 @@ def test_split_rejects_raises_on_an_empty_batch(spark, tmp_path):
     spark.createDataFrame([], RAW_SCHEMA).write.parquet(str(tmp_path / "raw_loads.parquet"))
     with pytest.raises(ValueError):
         reports.split_rejects(spark, str(tmp_path))
+
+
+def test_status_of_payloads_with_repeated_keys(spark):
+    texts = {
+        '{"error": "a", "error": "b"}': "error", '{"error": null}': "error", '{"Close": NaN, "Close": 2}': "ok",
+        '[{"Close": 1, "Close": 2}]': "ok", '[1, {"a": NaN}]': "ok", '["{x", 1]': "broken", "[[{}]]": "broken",
+        "[]": "empty", " null ": "empty", "[] []": "broken", '{"a": 1': "broken", "7": "broken", None: "broken", " ": "broken",
+    }
+    raw = spark.createDataFrame([(t, str(t), "10y", "1d", None) for t in texts], RAW_SCHEMA)
+    found = {}
+    for row in audit.payload_status(raw).collect():
+        found[row["ticker"]] = next(k for k in ("ok", "error", "empty", "broken") if row[f"{k}_loads"])
+        if row["ticker"].startswith('{"error": "a"'):
+            assert row["last_error"] == "b"
+    assert found == {str(t): kind for t, kind in texts.items()}
