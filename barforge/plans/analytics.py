@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.operators import analytics as A
+from barforge.operators.correlation import block_count
 from barforge.operators.correlation import return_correlations as correlate
 from barforge.operators.curate import curate_prices as curate
 from barforge.operators.extract import active_symbols
 from barforge.plans.curation import CURATED_BARS_SQL, raw_loads
 from barforge.plans.defaults import RUN_DAY, RUN_INSERTED_AT
 from barforge.schemas import REQUEST_PERIODS
-from barforge.sources.tables import read_table
+from barforge.sources.tables import read_raw_table, read_table
 
 
 def curated(spark: SparkSession, root: str) -> DataFrame:
@@ -259,10 +259,10 @@ def return_correlations(
     """Pairwise correlations of daily adjusted returns over common dates.
 
     The block count only shapes the work, not the result; it is sized from
-    the symbol list, a small table, so the raw payloads are parsed once.
+    the raw table's tickers, so the payloads are parsed once.
     """
-    n_symbols = read_table(spark, root, "symbol_universe").select("symbol").distinct().count()
-    blocks = max(1, math.ceil(n_symbols / block_size))
+    n_symbols = read_raw_table(spark, root).select("ticker").distinct().count()
+    blocks = block_count(n_symbols, block_size)
     return correlate(A.daily_returns(curated(spark, root)), min_days, blocks=blocks)
 
 
