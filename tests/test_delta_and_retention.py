@@ -12,6 +12,7 @@ from barforge.operators.delta import delta_bars, last_held_bars
 from barforge.plans.delta import DELTA_EXTRACT_SQL, delta_extract
 from barforge.plans.retention import ARCHIVE_SUPERSEDED_LOADS_SQL, archive_superseded_loads
 from barforge.schemas import CURATED_SCHEMA, PROVIDER_SCHEMA, RAW_SCHEMA
+from barforge.sources import store
 from barforge.sources.tables import read_raw, read_raw_table
 
 NOW = datetime(2026, 10, 1)
@@ -90,3 +91,24 @@ def test_archive_keeps_one_of_equal_rows(spark, tmp_path):
     kept = archive_superseded_loads(spark, raw, archive).select("ticker", "request_period", F.col("data").contains("1.5")).collect()
     assert sorted(map(tuple, kept)) == [("A", "1d", True), ("A", "5d", True)]
     assert read_raw(spark, archive).count() == 6
+
+
+def test_archiving_leaves_payloads_where_they_are(spark, tmp_path, monkeypatch):
+    raw, plans, materialize = str(tmp_path / "raw"), {}, store.materialize
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, label)
+
+    # Bars made up for this test, with prices that don't compress.
+    bar = '{"Date":"2024-01-02","Open":%s,"High":2.0,"Low":0.5,"Close":1.5,"Adj Close":null,"Volume":10}'
+    price = F.concat_ws(",", F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.format_string(bar, F.xxhash64("id", i).cast("string"))))
+    loads = spark.range(200).select(F.concat(F.lit("["), price, F.lit("]")).alias("data"), F.col("id").cast("string").alias("ticker"))
+    loads.selectExpr("*", "'1d' request_period", "'1d' request_interval", "timestamp'2024-01-03' load_timestamp").write.parquet(raw)
+    monkeypatch.setattr(store, "materialize", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    try:
+        assert archive_superseded_loads(spark, raw, str(tmp_path / "archive")).count() == 200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning(row" not in plans["marked"]
